@@ -1,4 +1,4 @@
-"""Conformance of a JSON record to the fixed sales schema, as one JVM-side struct expression.
+"""Conformance of a JSON record to the fixed sales schema, JVM-side.
 
 Checks run in a fixed order and the reason names the first failure: 'not_object'; then for client,
 purchase_date, product and price in turn 'missing:<field>' (key absent), 'null:<field>' (JSON null),
@@ -9,7 +9,7 @@ A whole-valued float such as 12.0 is price 12. Extra keys are ignored; any text
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saleslake.functions.jsonparse import variant_type
@@ -20,9 +20,8 @@ _FLOAT_TYPES = ("DOUBLE", "FLOAT")
 _TWO_TO_63 = 9223372036854775808.0
 
 
-def _price_check(fv: Column) -> tuple[Column, Column]:
-    """(failure, value) for the price VARIANT ``fv``, which is present and not null."""
-    ft = variant_type(fv)
+def _price_check(fv: Column, ft: Column) -> tuple[Column, Column]:
+    """(failure, value) for the price VARIANT ``fv`` of kind ``ft``, present and not null."""
     text = F.try_variant_get(fv, "$", "string")
     dbl = F.try_variant_get(fv, "$", "double")
     infinite = F.coalesce(F.abs(dbl) == F.lit(float("inf")), F.lit(False))
@@ -44,26 +43,21 @@ def _price_check(fv: Column) -> tuple[Column, Column]:
     return failure, value
 
 
-def conform_record(v: Column) -> Column:
-    """Struct (valid, reason, client, purchase_date, product, price) for a record VARIANT.
-
-    Valid rows carry the four typed values and a null reason; invalid rows carry the reason and null
-    values.
-    """
-    reason = F.when(F.coalesce(variant_type(v), F.lit("VOID")) != "OBJECT", F.lit("not_object"))
+def _verdict(kind: Column, fields: dict[str, tuple[Column, Column]]) -> Column:
+    """Struct (valid, reason, client, purchase_date, product, price) from the record's kind and each
+    field's (VARIANT, kind)."""
+    reason = F.when(F.coalesce(kind, F.lit("VOID")) != "OBJECT", F.lit("not_object"))
     values = {}
     for name in SALES_FIELDS:
-        fv = F.try_variant_get(v, "$." + name, "variant")
-        missing = fv.isNull()
-        is_null = F.coalesce(F.is_variant_null(fv), F.lit(False))
+        fv, ft = fields[name]
         if name == "price":
-            failure, value = _price_check(fv)
+            failure, value = _price_check(fv, ft)
         else:
             value = F.try_variant_get(fv, "$", "string")
-            failure = F.when(variant_type(fv) != "STRING", F.lit("type:" + name))
+            failure = F.when(ft != "STRING", F.lit("type:" + name))
         check = (
-            F.when(missing, F.lit("missing:" + name))
-            .when(is_null, F.lit("null:" + name))
+            F.when(fv.isNull(), F.lit("missing:" + name))
+            .when(ft == "VOID", F.lit("null:" + name))
             .otherwise(failure)
         )
         reason = F.coalesce(reason, check)
@@ -74,3 +68,26 @@ def conform_record(v: Column) -> Column:
         reason.alias("reason"),
         *[F.when(valid, values[n]).alias(n) for n in SALES_FIELDS],
     )
+
+
+def conform_record(v: Column) -> Column:
+    """The verdict struct of a record VARIANT, as one expression."""
+    fields = {}
+    for name in SALES_FIELDS:
+        fv = F.try_variant_get(v, "$." + name, "variant")
+        fields[name] = (fv, variant_type(fv))
+    return _verdict(variant_type(v), fields)
+
+
+def with_conformance(df: DataFrame, v: str, out: str = "c") -> DataFrame:
+    """``df`` plus struct column ``out`` = (valid, reason, client, purchase_date, product, price) of
+    the record VARIANT in column ``v``. Field values and kinds are extracted once, in their own
+    projection, before the checks read them."""
+    s = df.withColumn("__kind", variant_type(F.col(v)))
+    for name in SALES_FIELDS:
+        s = s.withColumn("__v_" + name, F.try_variant_get(F.col(v), "$." + name, "variant"))
+    for name in SALES_FIELDS:
+        s = s.withColumn("__t_" + name, variant_type(F.col("__v_" + name)))
+    fields = {n: (F.col("__v_" + n), F.col("__t_" + n)) for n in SALES_FIELDS}
+    s = s.withColumn(out, _verdict(F.col("__kind"), fields))
+    return s.drop("__kind", *["__v_" + n for n in SALES_FIELDS], *["__t_" + n for n in SALES_FIELDS])

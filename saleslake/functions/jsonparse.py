@@ -1,4 +1,4 @@
-"""Strict JSON parsing as JVM-side column expressions.
+"""Strict JSON parsing, JVM-side.
 
 ``try_parse_json`` accepts a body with text after its first value (``[1] x`` parses as ``[1]``). To
 accept only text that is exactly one JSON value, the text is parsed inside an array followed by a
@@ -6,34 +6,50 @@ marker element: ``[`` text ``,"<marker>"]``. The result is that array with two e
 being the marker, exactly when the text is one complete value with nothing after it. Text that itself
 contains the marker falls back to a one-element wrap, which is exact for everything but a second
 top-level value separated by a comma.
+
+The DataFrame steps below (``with_json_value``, ``with_layout``) stage each parse in its own
+projection. A parsed column is referenced several times afterwards, and Spark does not merge a
+projection whose expensive column would then be computed more than once, so each text is parsed once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _MARK = "⁣saleslake:end-of-text⁣"
 
 
-def parse_single_json(text: Column) -> Column:
-    """The VARIANT value of ``text`` when it is exactly one JSON value (surrounding white space
-    allowed), else null."""
-    strict = F.try_variant_get(
+def _wrapped(text: Column) -> Column:
+    return F.try_variant_get(
         F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"' + _MARK + '"]'))), "$", "array<variant>"
     )
-    strict_ok = (F.size(strict) == 2) & (
-        F.try_variant_get(F.try_element_at(strict, F.lit(2)), "$", "string") == F.lit(_MARK)
+
+
+def _unwrap(text: Column, wrapped: Column) -> Column:
+    """The single value of ``text`` given its marker-wrapped parse, or null."""
+    strict_ok = (F.size(wrapped) == 2) & (
+        F.try_variant_get(F.try_element_at(wrapped, F.lit(2)), "$", "string") == F.lit(_MARK)
     )
     loose = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
-    loose_ok = F.size(loose) == 1
     return (
-        F.when(text.isNull(), F.lit(None))
-        .when(F.instr(text, _MARK) == 0, F.when(strict_ok, F.try_element_at(strict, F.lit(1))))
-        .otherwise(F.when(loose_ok, F.try_element_at(loose, F.lit(1))))
+        F.when(F.instr(text, _MARK) > 0, F.when(F.size(loose) == 1, F.try_element_at(loose, F.lit(1))))
+        .when(strict_ok, F.try_element_at(wrapped, F.lit(1)))
     )
 
 
+def parse_single_json(text: Column) -> Column:
+    """The VARIANT value of ``text`` when it is exactly one JSON value (surrounding white space
+    allowed), else null. As a single expression; prefer :func:`with_json_value` on hot paths."""
+    return _unwrap(text, _wrapped(text))
+
+
+def with_json_value(df: DataFrame, text: str, out: str) -> DataFrame:
+    """``df`` with column ``out``: the VARIANT of column ``text`` when it is exactly one JSON value."""
+    tmp = f"__{out}_wrapped"
+    return df.withColumn(tmp, _wrapped(F.col(text))).withColumn(out, _unwrap(F.col(text), F.col(tmp))).drop(tmp)
+
+
 def variant_type(v: Column) -> Column:
     """The JSON kind of a VARIANT: OBJECT, ARRAY, STRING, BOOLEAN, VOID (null) or a numeric SQL type."""
     return F.regexp_extract(F.schema_of_variant(v), r"^([A-Z]+)", 1)
@@ -61,24 +77,36 @@ def json_lines(text: Column) -> Column:
     return F.when(F.forall(values, lambda x: x.isNotNull()), values)
 
 
-def file_layout(content: Column) -> Column:
-    """Struct (layout, records) of a raw zone file by its JSON layout.
+def with_layout(df: DataFrame, content: str = "content") -> DataFrame:
+    """``df`` plus ``layout`` and ``records`` (ARRAY<VARIANT>) of each file's text.
 
     'array': the whole content is one JSON array (one line or pretty-printed); records are its
     elements. 'lines': every non-blank line holds one JSON value; records are those values. 'empty':
-    no non-blank character. 'unreadable': anything else, with null records.
+    no non-blank character, no records. 'unreadable': anything else, with null records. Lines are
+    only split and parsed for files that are neither empty nor one whole array.
     """
-    whole = parse_single_json(content)
-    lines = json_lines(content)
+    c = F.col(content)
+    s = with_json_value(df.withColumn("__empty", blank(c)), content, "__whole")
+    s = s.withColumn("__array", is_json_array(F.col("__whole")))
+    s = s.withColumn(
+        "__lines",
+        F.when(~F.col("__empty") & ~F.col("__array"), F.filter(F.split(c, "\n"), lambda line: ~blank(line))),
+    )
+    s = s.withColumn("__lw", F.transform("__lines", _wrapped))
+    s = s.withColumn("__lv", F.zip_with("__lines", "__lw", _unwrap))
+    s = s.withColumn(
+        "__lines_ok", F.coalesce(F.forall("__lv", lambda x: x.isNotNull()), F.lit(False))
+    )
     layout = (
-        F.when(blank(content), F.lit("empty"))
-        .when(is_json_array(whole), F.lit("array"))
-        .when(lines.isNotNull(), F.lit("lines"))
+        F.when(F.col("__empty"), F.lit("empty"))
+        .when(F.col("__array"), F.lit("array"))
+        .when(F.col("__lines_ok"), F.lit("lines"))
         .otherwise(F.lit("unreadable"))
     )
+    s = s.withColumn("layout", layout)
     records = (
-        F.when(layout == "array", array_elements(whole))
-        .when(layout == "lines", lines)
-        .when(layout == "empty", F.array().cast("array<variant>"))
+        F.when(F.col("layout") == "array", array_elements(F.col("__whole")))
+        .when(F.col("layout") == "lines", F.col("__lv"))
+        .when(F.col("layout") == "empty", F.array().cast("array<variant>"))
     )
-    return F.struct(layout.alias("layout"), records.alias("records"))
+    return s.withColumn("records", records).drop("__empty", "__whole", "__array", "__lines", "__lw", "__lv", "__lines_ok")

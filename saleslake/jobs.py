@@ -12,10 +12,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from saleslake.functions import paths as _paths
 from saleslake.operators import rental as R
 from saleslake.operators import reports as Q
 from saleslake.operators import sales as S
-from saleslake.sources import api
+from saleslake.sources import api, rawzone
 from saleslake.sources.tables import read_table, read_with_schema, table_path
 from saleslake.schemas import RENTAL_SCHEMAS
 
@@ -229,3 +230,34 @@ def page_health_by_day(spark, folder):
 
 def api_page_failures(spark, folder, max_page: int | None = None):
     return api.page_failures(api.resolved_pages(_pages(spark, folder), max_page))
+
+
+# ---- raw zone ----------------------------------------------------------------------------------
+
+
+
+def _raw_files(spark, folder):
+    return read_table(spark, folder, "raw_files", ["file_path", "ds", "content"])
+
+
+def json_array_scan(spark, folder):
+    return rawzone.json_array_scan(_raw_files(spark, folder))
+
+
+def file_row_counts(spark, folder):
+    return rawzone.file_row_counts(_raw_files(spark, folder))
+
+
+def conform_sales(spark, folder, strict: bool = False):
+    return rawzone.conform_sales(_raw_files(spark, folder), strict=strict)
+
+
+def staged_file_name(spark, folder):
+    return rawzone.staged_file_names(read_table(spark, folder, "raw_files", ["file_path"]))
+
+
+def zone_paths(spark, folder, raw_root: str = _paths.RAW_ROOT, stg_root: str = _paths.STG_ROOT,
+               lake_root: str = _paths.LAKE_ROOT):
+    days = read_table(spark, folder, "raw_files", ["ds"]).distinct()
+    cols = {**_paths.date_partition_columns(F.col("ds")), **_paths.zone_paths(F.col("ds"), raw_root, stg_root, lake_root)}
+    return days.select("ds", *[c.alias(n) for n, c in cols.items()])

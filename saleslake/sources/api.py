@@ -18,8 +18,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from saleslake.functions.conform import conform_record
-from saleslake.functions.jsonparse import array_elements, is_json_array, parse_single_json, variant_type
+from saleslake.functions.conform import with_conformance
+from saleslake.functions.jsonparse import array_elements, is_json_array, variant_type, with_json_value
+from saleslake.sources.tables import spread
 
 RESPONSE_SCHEMA = "ds DATE, page INT, status INT, body STRING, fetched_at TIMESTAMP"
 
@@ -108,29 +109,27 @@ def latest_responses(responses: DataFrame, max_page: int | None = None) -> DataF
     )
 
 
-def judge_body(status: Column, body: Column) -> Column:
-    """Struct (good, reason, value) of one response. ``reason`` is null for a good page, else
-    'no_response', 'http_error', 'invalid_json' or 'not_array'; ``value`` is the parsed body."""
-    value = parse_single_json(body)
+def judge_pages(latest: DataFrame) -> DataFrame:
+    """``latest`` plus good, reason and value (the parsed body). ``reason`` is null for a good page,
+    else 'no_response', 'http_error', 'invalid_json' or 'not_array'."""
+    j = with_json_value(spread(latest), "body", "value")
     reason = (
-        F.when(status.isNull(), F.lit("no_response"))
-        .when(status != 200, F.lit("http_error"))
-        .when(value.isNull(), F.lit("invalid_json"))
-        .when(~is_json_array(value), F.lit("not_array"))
+        F.when(F.col("status").isNull(), F.lit("no_response"))
+        .when(F.col("status") != 200, F.lit("http_error"))
+        .when(F.col("value").isNull(), F.lit("invalid_json"))
+        .when(~is_json_array(F.col("value")), F.lit("not_array"))
     )
-    return F.struct(reason.isNull().alias("good"), reason.alias("reason"), value.alias("value"))
+    return j.withColumn("reason", reason).withColumn("good", F.col("reason").isNull())
 
 
 def resolved_pages(responses: DataFrame, max_page: int | None = None) -> DataFrame:
     """Latest response per page with its verdict: ds, page, status, fetched_at, attempts, good,
     reason, records (array length when good) and value (the parsed body)."""
-    latest = latest_responses(responses, max_page)
-    j = latest.withColumn("j", judge_body(F.col("status"), F.col("body")))
+    j = judge_pages(latest_responses(responses, max_page))
     return j.select(
-        "ds", "page", "status", "fetched_at", "attempts",
-        F.col("j.good").alias("good"), F.col("j.reason").alias("reason"),
-        F.when(F.col("j.good"), F.size(array_elements(F.col("j.value"))).cast("bigint")).alias("records"),
-        F.col("j.value").alias("value"),
+        "ds", "page", "status", "fetched_at", "attempts", "good", "reason",
+        F.when(F.col("good"), F.size(array_elements(F.col("value"))).cast("bigint")).alias("records"),
+        "value",
     )
 
 
@@ -141,9 +140,11 @@ def page_failures(resolved: DataFrame) -> DataFrame:
 
 def page_records(resolved: DataFrame) -> DataFrame:
     """One row per element of every good page, duplicates kept: ds, page, pos (0-based), v (VARIANT)."""
+    # posexplode_outer plus a filter on the generated position keeps the optimizer from pushing an
+    # inferred size() filter below the body parse, which would parse every body twice.
     return resolved.where(F.col("good")).select(
-        "ds", "page", F.posexplode(array_elements(F.col("value"))).alias("pos", "v")
-    )
+        "ds", "page", F.posexplode_outer(array_elements(F.col("value"))).alias("pos", "v")
+    ).where(F.col("pos").isNotNull())
 
 
 def record_text(v: Column) -> Column:
@@ -154,9 +155,7 @@ def record_text(v: Column) -> Column:
 def judged_records(resolved: DataFrame) -> DataFrame:
     """Records of good pages with their conformance verdict: ds, page, pos, valid, reason, client,
     purchase_date, product, price."""
-    return page_records(resolved).select(
-        "ds", "page", "pos", conform_record(F.col("v")).alias("c")
-    ).select("ds", "page", "pos", "c.*")
+    return with_conformance(page_records(resolved), "v").select("ds", "page", "pos", "c.*")
 
 
 def valid_sales(responses: DataFrame, max_page: int | None = None) -> DataFrame:
@@ -170,7 +169,7 @@ def valid_sales(responses: DataFrame, max_page: int | None = None) -> DataFrame:
 
 
 __all__ = [
-    "RESPONSE_SCHEMA", "request_table", "http_fetcher", "fetch_pages", "latest_responses", "judge_body",
+    "RESPONSE_SCHEMA", "request_table", "http_fetcher", "fetch_pages", "latest_responses", "judge_pages",
     "resolved_pages", "page_failures", "page_records", "record_text", "judged_records", "valid_sales",
     "variant_type",
 ]

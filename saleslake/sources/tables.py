@@ -55,6 +55,16 @@ def read_csv_table(spark: SparkSession, path: str, ddl: str | None = None) -> Da
     return reader.csv(path)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread CPU-heavy per-row work over every core when the input arrives in fewer partitions than
+    the cluster has cores (a small table stored as one file). Large inputs already split into many
+    partitions and are left as they are, with no shuffle."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def rental_schema(name: str) -> str:
     return RENTAL_SCHEMAS[name]
 
