@@ -261,3 +261,93 @@ def zone_paths(spark, folder, raw_root: str = _paths.RAW_ROOT, stg_root: str = _
     days = read_table(spark, folder, "raw_files", ["ds"]).distinct()
     cols = {**_paths.date_partition_columns(F.col("ds")), **_paths.zone_paths(F.col("ds"), raw_root, stg_root, lake_root)}
     return days.select("ds", *[c.alias(n) for n, c in cols.items()])
+
+
+# ---- staging, lake and ingestion jobs ---------------------------------------------------------
+
+def _zones(spark, name: str):
+    from saleslake.config import work_dir
+    from saleslake.plans.layout import Zones
+
+    return Zones.under(work_dir(spark, name))
+
+
+def _stage_raw_files(spark, folder, name: str):
+    from saleslake.plans.staging import raw_to_staging as _stage
+
+    zones = _zones(spark, name)
+    return zones, _stage(spark, _raw_files(spark, folder), zones)
+
+
+def raw_to_staging(spark, folder):
+    """Stage every raw file; returns the staged records read back from the Avro staging zone."""
+    return _stage_raw_files(spark, folder, "raw_to_staging")[1].records
+
+
+def avro_roundtrip(spark, folder):
+    from saleslake.plans.staging import avro_roundtrip as _roundtrip
+
+    zones, st = _stage_raw_files(spark, folder, "avro_roundtrip")
+    return _roundtrip(spark, st.records, zones.work + "/roundtrip")
+
+
+def lake_publish(spark, folder):
+    from saleslake.plans import lake as L
+
+    zones, st = _stage_raw_files(spark, folder, "lake_publish")
+    L.publish(st.records, zones.lake)
+    return L.partition_summary(L.read_lake(spark, zones.lake))
+
+
+def lake_listing(spark, folder):
+    from saleslake.plans import lake as L
+
+    zones, st = _stage_raw_files(spark, folder, "lake_listing")
+    L.publish(st.records, zones.lake)
+    return L.manifest(spark, zones.lake)
+
+
+def lake_range_read(spark, folder, start: str = "2023-11-01", end: str = "2023-11-30"):
+    from saleslake.plans import lake as L
+
+    zones, st = _stage_raw_files(spark, folder, "lake_range_read")
+    L.publish(st.records, zones.lake)
+    return L.read_lake(spark, zones.lake, start, end).select("ds", "client", "purchase_date", "product", "price")
+
+
+def extract_to_raw(spark, folder, max_page: int | None = None):
+    """Land every requested day of the response log (all its days) as raw JSON; returns the landed
+    records with their page and position."""
+    from saleslake.plans.extract import extract_to_raw as _extract
+
+    pages = _pages(spark, folder)
+    return _extract(spark, pages, pages.select("ds").distinct(), _zones(spark, "extract_to_raw"), max_page).records
+
+
+def daily_sales_run(spark, folder, ds: str = "2023-11-24", max_page: int | None = None):
+    from saleslake.plans.daily import daily_sales_run as _run
+
+    return _run(spark, _pages(spark, folder), ds, _zones(spark, "daily_sales_run"), max_page)
+
+
+def backfill_range(spark, folder, start: str = "2023-10-01", end: str = "2023-12-31", max_page: int | None = None):
+    from saleslake.plans.daily import backfill_range as _backfill
+
+    return _backfill(spark, _pages(spark, folder), start, end, _zones(spark, "backfill_range"), max_page)
+
+
+def catch_up_missing_days(spark, folder, start: str = "2023-10-01", end: str = "2023-12-31"):
+    from saleslake.plans.daily import catch_up_missing_days as _catch_up
+
+    runs = read_table(spark, folder, "pipeline_runs")
+    return _catch_up(spark, _pages(spark, folder), runs, start, end, _zones(spark, "catch_up_missing_days"))
+
+
+def rerun_day(spark, folder, ds: str = "2023-11-24", start: str = "2023-10-01", end: str = "2023-12-31"):
+    """Publish the range, then rerun one day; returns the whole lake afterwards."""
+    from saleslake.plans.daily import backfill_range as _backfill, rerun_day as _rerun
+
+    zones = _zones(spark, "rerun_day")
+    pages = _pages(spark, folder)
+    _backfill(spark, pages, start, end, zones)
+    return _rerun(spark, pages, ds, zones)
