@@ -21,6 +21,7 @@ from collections.abc import Mapping
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from saleslake.functions.timeutil import hours_between, plus_days, utc_date, utc_month
 from saleslake.operators.ranking import dense_rank_desc
@@ -352,7 +353,7 @@ def duplicate_bridge_rows(t: Tables) -> DataFrame:
     return fa.unionByName(fc)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _normal_title(s: pd.Series) -> pd.Series:
     """Unicode NFC, surrounding white space removed, full case folding."""
     return s.map(lambda x: None if x is None else unicodedata.normalize("NFC", x).strip().casefold())
