@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from saleslake.plans.layout import Zones
 from saleslake.sources.api import page_records, resolved_pages
+from saleslake.sources.tables import rebalance
 
 
 @dataclass
@@ -78,7 +79,7 @@ def extract_to_raw(spark: SparkSession, responses: DataFrame, days, zones: Zones
     )
     landing = records.join(land_days, "ds", "left_semi").unionByName(blanks)
     (
-        landing.sortWithinPartitions("ds", "page", "pos").select("ds", "record")
+        rebalance(landing, "ds").sortWithinPartitions("ds", "page", "pos").select("ds", "record")
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ds").text(zones.raw)
     )
     failures = pages.where(~F.col("good")).select("ds", "page", "status", "reason")

@@ -17,8 +17,8 @@ PARTITION_DDL = "year STRING, month STRING, day STRING"
 
 def publish(staged: DataFrame, dataset: str) -> None:
     """Write staged records (ds plus the four sales fields) to the lake. Only the day partitions
-    present in ``staged`` are replaced. The writer sorts each task's rows by partition itself, so no
-    shuffle is added: every task writes the days it holds."""
+    present in ``staged`` are replaced. Staged records are read from the day-partitioned staging
+    zone, so each task already holds one day's files and writes few files; no shuffle is added."""
     parts = date_partition_columns(F.col("ds"))
     out = staged.select("client", "purchase_date", "product", "price", *[parts[p].alias(p) for p in PARTITIONS])
     write_sales_avro(out, dataset, PARTITIONS)

@@ -1,16 +1,18 @@
 """Raw zone → staged Avro: every raw file judged by layout, every record by the sales schema.
 
-One pass parses the files and writes the parsed table once; the audit, the staged Avro and the
-quarantine are then written from that table, so no file is parsed twice. Days present in the run are
-replaced (dynamic partition overwrite); other days stay as they are.
+One pass parses the files and keeps the parsed table (memory, spilling to disk; a lost executor's
+share is recomputed from the short lineage); the audit, the staged Avro and the quarantine are then
+written from it, so no file is parsed twice. Days present in the run are replaced (dynamic
+partition overwrite); other days stay as they are.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-import uuid
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from saleslake.plans.layout import Zones
 from saleslake.schemas import SALES_FIELDS
 from saleslake.sources.avro import clear_sales_partition, read_sales_avro, write_sales_avro
 from saleslake.sources.rawzone import file_records, with_layout
+from saleslake.sources.tables import rebalance
 
 
 @dataclass
@@ -50,10 +53,7 @@ def raw_to_staging(spark: SparkSession, raw_files: DataFrame, zones: Zones,
     files = raw_files.select("file_path", "ds", "content")
     if days is not None:
         files = files.where(F.col("ds").isin([str(d) for d in days]))
-    run = f"{zones.work}/staging-{uuid.uuid4().hex[:12]}"
-
-    with_layout(files).write.mode("overwrite").parquet(f"{run}/files")
-    laid = spark.read.parquet(f"{run}/files")
+    laid = with_layout(files).persist(StorageLevel.MEMORY_AND_DISK)
 
     audit = laid.select(
         "ds", "file_path", "layout",
@@ -68,11 +68,10 @@ def raw_to_staging(spark: SparkSession, raw_files: DataFrame, zones: Zones,
     judged = with_conformance(recs, "v").select(
         "ds", "file_path", "pos", "record", "c.valid", "c.reason", *[F.col("c." + n).alias(n) for n in SALES_FIELDS]
     )
-    judged.write.mode("overwrite").parquet(f"{run}/records")
-    judged = spark.read.parquet(f"{run}/records")
+    judged = judged.drop("v").persist(StorageLevel.MEMORY_AND_DISK)
 
     valid = judged.where(F.col("valid"))
-    write_sales_avro(valid.select("ds", *SALES_FIELDS), zones.stg, ["ds"])
+    write_sales_avro(rebalance(valid.select("ds", *SALES_FIELDS), "ds"), zones.stg, ["ds"])
     (
         judged.where(~F.col("valid")).select("ds", "file_path", "pos", "record", "reason")
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ds").parquet(zones.quarantine)
@@ -90,7 +89,11 @@ def raw_to_staging(spark: SparkSession, raw_files: DataFrame, zones: Zones,
     for d in empty_days:
         clear_sales_partition(spark, f"{zones.stg}/ds={d}")
 
-    run_days = laid.select("ds").distinct()
+    run_days = spark.createDataFrame([(str(r[0]),) for r in per_day.select("ds").collect()], "ds STRING").select(
+        F.col("ds").cast("date")
+    )
+    laid.unpersist()
+    judged.unpersist()
     staged = read_sales_avro(spark, zones.stg, "ds DATE").join(run_days, "ds", "left_semi")
     quarantine = spark.read.parquet(zones.quarantine).join(run_days, "ds", "left_semi")
     audit_back = spark.read.parquet(zones.audit).join(run_days, "ds", "left_semi")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from saleslake.functions.conform import with_conformance
 from saleslake.functions.jsonparse import array_elements, is_json_array, variant_type, with_json_value
-from saleslake.sources.tables import spread
+from saleslake.sources.tables import shuffle_partitions
 
 RESPONSE_SCHEMA = "ds DATE, page INT, status INT, body STRING, fetched_at TIMESTAMP"
 
@@ -95,12 +95,15 @@ def latest_responses(responses: DataFrame, max_page: int | None = None) -> DataF
     """One row per (ds, page): status, body and fetched_at of the latest response, and ``attempts``,
     the number of distinct fetched_at values (identical stored copies are one attempt).
 
-    The latest row is chosen with ``max_by`` in a hash aggregation, so each map task sends one
-    candidate per page before the shuffle.
+    The responses are hash-partitioned by (ds, page) once; the aggregation reuses that partitioning,
+    so there is a single exchange. Unlike the exchange an aggregation adds by itself, an explicit
+    repartition is not merged into a few large partitions by adaptive execution, so the body parsing
+    that follows keeps one task per partition even when the bodies are few bytes but costly to parse.
     """
     r = limit_pages(responses, max_page)
     return (
-        r.groupBy("ds", "page")
+        r.repartition(shuffle_partitions(r.sparkSession), "ds", "page")
+        .groupBy("ds", "page")
         .agg(
             F.max_by(F.struct("status", "body", "fetched_at"), "fetched_at").alias("latest"),
             F.count_distinct("fetched_at").alias("attempts"),
@@ -112,7 +115,7 @@ def latest_responses(responses: DataFrame, max_page: int | None = None) -> DataF
 def judge_pages(latest: DataFrame) -> DataFrame:
     """``latest`` plus good, reason and value (the parsed body). ``reason`` is null for a good page,
     else 'no_response', 'http_error', 'invalid_json' or 'not_array'."""
-    j = with_json_value(spread(latest), "body", "value")
+    j = with_json_value(latest, "body", "value")
     reason = (
         F.when(F.col("status").isNull(), F.lit("no_response"))
         .when(F.col("status") != 200, F.lit("http_error"))

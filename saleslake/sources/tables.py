@@ -55,16 +55,33 @@ def read_csv_table(spark: SparkSession, path: str, ddl: str | None = None) -> Da
     return reader.csv(path)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's shuffle partition count, and at least one partition per core."""
+    try:
+        n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    except (TypeError, ValueError):
+        n = 0
+    return max(n, spark.sparkContext.defaultParallelism)
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread CPU-heavy per-row work over every core when the input arrives in fewer partitions than
+    """Spread CPU-heavy per-row work over every core when a scan arrives in fewer partitions than
     the cluster has cores (a small table stored as one file). Large inputs already split into many
-    partitions and are left as they are, with no shuffle."""
+    partitions and are left as they are, with no shuffle. Only for plans without an exchange: asking
+    an adaptive plan with exchanges for its partitions would run its shuffles."""
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
 
 
+def rebalance(df: DataFrame, *cols: str) -> DataFrame:
+    """Before a write partitioned by ``cols``: one shuffle on those columns, after which adaptive
+    execution splits an oversized partition (a hot day) and merges small ones, so each output
+    partition gets few, evenly sized files instead of one file per task per partition."""
+    return df.hint("rebalance", *cols)
+
+
 def rental_schema(name: str) -> str:
     return RENTAL_SCHEMAS[name]
 
