@@ -351,3 +351,61 @@ def rerun_day(spark, folder, ds: str = "2023-11-24", start: str = "2023-10-01",
     pages = _pages(spark, folder)
     _backfill(spark, pages, start, end, zones)
     return _rerun(spark, pages, ds, zones)
+
+
+# ---- co-star graph, approximate answers -------------------------------------------------------
+
+def actor_costar_pairs(spark, folder):
+    from saleslake.operators.graph import costar_pairs
+
+    return costar_pairs(read_table(spark, folder, "film_actor", ["actor_id", "film_id"]))
+
+
+def actor_costar_components(spark, folder):
+    from saleslake.operators.graph import connected_components
+
+    return connected_components(
+        read_table(spark, folder, "film_actor", ["actor_id", "film_id"]), read_table(spark, folder, "actor", ["actor_id"])
+    )
+
+
+def actor_separation(spark, folder, source: int = 1):
+    from saleslake.operators.graph import separation
+
+    return separation(read_table(spark, folder, "film_actor", ["actor_id", "film_id"]), source)
+
+
+def actor_costar_pagerank(spark, folder):
+    from saleslake.operators.graph import pagerank
+
+    return pagerank(read_table(spark, folder, "film_actor", ["actor_id", "film_id"]))
+
+
+def approx_distinct_clients_per_day(spark, folder):
+    from saleslake.operators.approx import distinct_per_group
+
+    from saleslake.config import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(spark)
+    # Written once: both the sketch pass and the exact pass over small days read these two columns.
+    pairs = _sales(spark, folder).select("ds", "client").checkpoint()
+    est = distinct_per_group(pairs, "ds", "client")
+    return est.select("ds", F.col("estimate").alias("clients_estimate"))
+
+
+def approx_film_rental_percentiles(spark, folder):
+    from saleslake.operators.approx import film_rental_percentiles
+
+    return film_rental_percentiles(_tables(spark, folder, ["rental", "inventory", "film_category", "category"]))
+
+
+def heavy_hitter_copies(spark, folder, share: float = 0.01):
+    from saleslake.operators.approx import heavy_hitters
+
+    return heavy_hitters(read_table(spark, folder, "rental", ["rental_id", "inventory_id"]), share)
+
+
+def sample_rentals_by_store(spark, folder, fraction: float = 0.01, seed: int = 7):
+    from saleslake.operators.approx import stratified_sample
+
+    return stratified_sample(_tables(spark, folder, ["rental", "inventory"]), fraction, seed)
