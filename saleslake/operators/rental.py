@@ -14,11 +14,14 @@ partial aggregation before its shuffle.
 
 from __future__ import annotations
 
+import sys
+
 import datetime as _dt
 import unicodedata
 from collections.abc import Mapping
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -353,6 +356,11 @@ def duplicate_bridge_rows(t: Tables) -> DataFrame:
     return fa.unionByName(fc)
 
 
+# Functions of this module that run in Python on executors are shipped by value, so executors
+# need only pandas and pyarrow, not this package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 @F.pandas_udf(T.StringType())
 def _normal_title(s: pd.Series) -> pd.Series:
     """Unicode NFC, surrounding white space removed, full case folding."""
