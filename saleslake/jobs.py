@@ -409,3 +409,23 @@ def sample_rentals_by_store(spark, folder, fraction: float = 0.01, seed: int = 7
     from saleslake.operators.approx import stratified_sample
 
     return stratified_sample(_tables(spark, folder, ["rental", "inventory"]), fraction, seed)
+
+
+# ---- models -------------------------------------------------------------------------------------
+
+def rental_demand_forecast(spark, folder):
+    from saleslake.operators.models import demand_forecast
+
+    return demand_forecast(_tables(spark, folder, ["rental", "inventory", "film"]))
+
+
+def customer_segments(spark, folder):
+    from saleslake.operators.models import customer_segments as _segments
+
+    return _segments(_tables(spark, folder, ["rental", "payment"]))
+
+
+def late_return_risk(spark, folder):
+    from saleslake.operators.models import late_return_risk as _risk
+
+    return _risk(_tables(spark, folder, ["rental", "inventory", "film"]))
