@@ -429,3 +429,17 @@ def late_return_risk(spark, folder):
     from saleslake.operators.models import late_return_risk as _risk
 
     return _risk(_tables(spark, folder, ["rental", "inventory", "film"]))
+
+
+# ---- run log -----------------------------------------------------------------------------------
+
+def run_log_latest_state(spark, folder):
+    from saleslake.plans.runlog import latest_state
+
+    return latest_state(read_table(spark, folder, "pipeline_runs"))
+
+
+def missing_run_days(spark, folder, start: str = "2023-10-01", end: str = "2023-12-31"):
+    from saleslake.plans.runlog import missing_days
+
+    return missing_days(spark, read_table(spark, folder, "pipeline_runs"), start, end)
