@@ -47,7 +47,10 @@ def read_with_schema(spark: SparkSession, path: str, ddl: str, fmt: str = "parqu
 def read_csv_table(spark: SparkSession, path: str, ddl: str | None = None) -> DataFrame:
     """A CSV dump with a header. With ``ddl`` the declared schema is used and no inference runs;
     doubled quotes inside quoted fields are read as one quote."""
-    reader = spark.read.option("header", True).option("escape", '"')
+    reader = (
+        spark.read.option("header", True).option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+    )
     if ddl is None:
         reader = reader.option("inferSchema", True)
     else:
@@ -82,6 +85,16 @@ def rebalance(df: DataFrame, *cols: str) -> DataFrame:
     return df.hint("rebalance", *cols)
 
 
+def write_csv_table(df: DataFrame, path: str) -> None:
+    """Dump a table as CSV with a header, keeping leading and trailing blanks (the writer trims them
+    by default) and doubling quotes inside quoted fields."""
+    (
+        df.write.mode("overwrite").option("header", True).option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
+
+
 def rental_schema(name: str) -> str:
     return RENTAL_SCHEMAS[name]
 
