@@ -153,3 +153,44 @@ def test_fetch_pages_on_executors(spark):
 def test_http_fetcher_needs_token():
     with pytest.raises(ValueError):
         api.http_fetcher("http://localhost.invalid/sales", "")
+
+
+BACKFILL_SQL = """
+WITH latest AS (
+  SELECT * FROM sales_pages
+  QUALIFY row_number() OVER (PARTITION BY ds, page ORDER BY fetched_at DESC) = 1
+),
+judged AS (
+  SELECT ds, coalesce(status = 200 AND CASE WHEN json_valid(body) THEN json_type(body) END = 'ARRAY', false) AS good, body
+  FROM latest
+),
+per_day AS (
+  SELECT ds, count(*) AS pages, count(*) FILTER (WHERE good) AS good_pages,
+         coalesce(sum(CASE WHEN good THEN json_array_length(body) END), 0) AS landed
+  FROM judged GROUP BY ds
+),
+days AS (SELECT CAST(unnest(generate_series(DATE '2023-10-01', DATE '2023-12-31', INTERVAL 1 DAY)) AS DATE) AS ds)
+SELECT d.ds, coalesce(p.pages, 0) AS pages, coalesce(p.good_pages, 0) AS good_pages, coalesce(p.landed, 0) AS landed
+FROM days d LEFT JOIN per_day p USING (ds)
+"""
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_backfill_counts_match_pages(spark, dataset):
+    from saleslake import jobs
+    from tests.compare import duck
+    from tests.conftest import data
+
+    folder = data(dataset)
+    got = {r.ds: r for r in jobs.backfill_range(spark, folder).collect()}
+    _, rows = duck(folder, BACKFILL_SQL)
+    valid = {r.ds: r.sales for r in jobs.sales_daily_totals(spark, folder).collect()}
+    assert len(got) == len(rows) == 92
+    for ds, pages, good, landed in rows:
+        r = got[ds]
+        kept_old = pages > 0 and good == 0
+        assert r.failed_pages == pages - good
+        assert r.records_landed == (0 if kept_old else landed)
+        assert r.records_staged == (0 if kept_old else valid.get(ds, 0))
+        assert r.records_rejected == r.records_landed - r.records_staged
+        assert (r.lake_files >= 1) == (r.records_staged > 0) or kept_old
