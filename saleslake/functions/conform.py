@@ -83,11 +83,11 @@ def with_conformance(df: DataFrame, v: str, out: str = "c") -> DataFrame:
     """``df`` plus struct column ``out`` = (valid, reason, client, purchase_date, product, price) of
     the record VARIANT in column ``v``. Field values and kinds are extracted once, in their own
     projection, before the checks read them."""
-    s = df.withColumn("__kind", variant_type(F.col(v)))
-    for name in SALES_FIELDS:
-        s = s.withColumn("__v_" + name, F.try_variant_get(F.col(v), "$." + name, "variant"))
-    for name in SALES_FIELDS:
-        s = s.withColumn("__t_" + name, variant_type(F.col("__v_" + name)))
+    s = df.withColumns({
+        "__kind": variant_type(F.col(v)),
+        **{"__v_" + n: F.try_variant_get(F.col(v), "$." + n, "variant") for n in SALES_FIELDS},
+    })
+    s = s.withColumns({"__t_" + n: variant_type(F.col("__v_" + n)) for n in SALES_FIELDS})
     fields = {n: (F.col("__v_" + n), F.col("__t_" + n)) for n in SALES_FIELDS}
     s = s.withColumn(out, _verdict(F.col("__kind"), fields))
     return s.drop("__kind", *["__v_" + n for n in SALES_FIELDS], *["__t_" + n for n in SALES_FIELDS])

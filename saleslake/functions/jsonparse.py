@@ -86,7 +86,8 @@ def with_layout(df: DataFrame, content: str = "content") -> DataFrame:
     only split and parsed for files that are neither empty nor one whole array.
     """
     c = F.col(content)
-    s = with_json_value(df.withColumn("__empty", blank(c)), content, "__whole")
+    s = df.withColumns({"__empty": blank(c), "__whole_w": _wrapped(c)})
+    s = s.withColumn("__whole", _unwrap(c, F.col("__whole_w"))).drop("__whole_w")
     s = s.withColumn("__array", is_json_array(F.col("__whole")))
     s = s.withColumn(
         "__lines",
@@ -94,9 +95,7 @@ def with_layout(df: DataFrame, content: str = "content") -> DataFrame:
     )
     s = s.withColumn("__lw", F.transform("__lines", _wrapped))
     s = s.withColumn("__lv", F.zip_with("__lines", "__lw", _unwrap))
-    s = s.withColumn(
-        "__lines_ok", F.coalesce(F.forall("__lv", lambda x: x.isNotNull()), F.lit(False))
-    )
+    s = s.withColumn("__lines_ok", F.coalesce(F.forall("__lv", lambda x: x.isNotNull()), F.lit(False)))
     layout = (
         F.when(F.col("__empty"), F.lit("empty"))
         .when(F.col("__array"), F.lit("array"))
