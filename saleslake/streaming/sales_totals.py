@@ -2,31 +2,23 @@
 
 Each response is judged on arrival (status 200 and a body that is one JSON array) and reduced, with
 no explode, to its page's contribution: valid records and their price total, counted over the array
-with higher-order functions. A state per (ds, page) holds the contribution of the latest response
-seen; a newer response replaces it (a failed one with zero) and the change is emitted as a delta.
-Deltas go to an exactly-once file sink, and a day's total is the sum of its deltas, so a late
-re-fetch weeks after the day corrects it, and no response is dropped for being late.
+with higher-order functions. A streaming aggregation keeps, per (ds, page), the contribution of the
+response with the latest fetched_at seen so far (state in the checkpoint, no watermark, so a
+re-fetch weeks after the day still replaces the page, and a failed newer response replaces it with
+zero). Each micro-batch upserts the pages it changed into a log keyed by batch id; a day's total is
+the sum over its pages' current contributions.
 """
 
 from __future__ import annotations
 
-import sys
-
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from saleslake.functions.conform import conform_record
 from saleslake.functions.jsonparse import array_elements, is_json_array, parse_single_json
 from saleslake.schemas import SALES_PAGES_SCHEMA
-
-DELTA_SCHEMA = "ds DATE, page INT, fetched_at TIMESTAMP, d_sales BIGINT, d_total BIGINT"
-STATE_SCHEMA = "fetched_at TIMESTAMP, sales BIGINT, total BIGINT"
+from saleslake.streaming.batches import batch_writer, latest_per_key
 
 
 def page_contributions(responses: DataFrame) -> DataFrame:
@@ -43,45 +35,26 @@ def page_contributions(responses: DataFrame) -> DataFrame:
     )
 
 
-# Functions of this module that run in Python on executors are shipped by value, so executors
-# need only pandas and pyarrow, not this package on their path.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def _latest_wins(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    ds, page = key
-    pdf = pd.concat(list(batches)).sort_values("fetched_at")
-    newest = pdf.iloc[-1]
-    if state.exists:
-        seen_at, sales, total = state.get
-        if newest["fetched_at"] <= pd.Timestamp(seen_at):
-            return
-    else:
-        sales, total = 0, 0
-    state.update((newest["fetched_at"].to_pydatetime(), int(newest["sales"]), int(newest["total"])))
-    yield pd.DataFrame({
-        "ds": [ds], "page": [page], "fetched_at": [newest["fetched_at"]],
-        "d_sales": [int(newest["sales"]) - int(sales)], "d_total": [int(newest["total"]) - int(total)],
-    })
-
-
-def start_sales_totals(spark: SparkSession, incoming: str, deltas: str, checkpoint: str,
+def start_sales_totals(spark: SparkSession, incoming: str, log: str, checkpoint: str,
                        available_now: bool = True) -> StreamingQuery:
-    """Stream response files (Parquet, sales_pages columns) from ``incoming`` into per-page deltas."""
+    """Stream response files (Parquet, sales_pages columns) from ``incoming`` into the page log."""
     responses = spark.readStream.schema(SALES_PAGES_SCHEMA).parquet(incoming)
-    contributions = page_contributions(responses)
-    out = contributions.groupBy("ds", "page").applyInPandasWithState(
-        _latest_wins, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    current = (
+        page_contributions(responses)
+        .groupBy("ds", "page")
+        .agg(F.max_by(F.struct("fetched_at", "sales", "total"), "fetched_at").alias("v"))
+        .select("ds", "page", "v.fetched_at", "v.sales", "v.total")
     )
-    w = out.writeStream.format("parquet").option("path", deltas).option("checkpointLocation", checkpoint).outputMode("append")
+    w = current.writeStream.outputMode("update").foreachBatch(batch_writer(log)).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start()
 
 
-def daily_totals(spark: SparkSession, deltas: str) -> DataFrame:
+def daily_totals(spark: SparkSession, log: str) -> DataFrame:
     """Current totals per day: ds, sales, price_total, for days with at least one valid record."""
-    d = spark.read.parquet(deltas)
+    pages = latest_per_key(spark.read.parquet(log), ["ds", "page"])
     return (
-        d.groupBy("ds").agg(F.sum("d_sales").cast("bigint").alias("sales"), F.sum("d_total").cast("bigint").alias("price_total"))
+        pages.groupBy("ds")
+        .agg(F.sum("sales").cast("bigint").alias("sales"), F.sum("total").cast("bigint").alias("price_total"))
         .where(F.col("sales") > 0)
     )
