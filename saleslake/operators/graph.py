@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saleslake.config import ensure_checkpoint_dir
+from saleslake.config import work_dir
 
 
 def cast_pairs(film_actor: DataFrame) -> DataFrame:
@@ -37,8 +37,22 @@ def costar_pairs(film_actor: DataFrame) -> DataFrame:
     )
 
 
-def _checkpoint(df: DataFrame) -> DataFrame:
-    return df.checkpoint(eager=True)
+class _Rounds:
+    """Each round's state written once as a table in the job's folder under the shared checkpoint
+    folder and read back. This cuts lineage like a checkpoint and also gives the next round fresh
+    size statistics: a checkpoint keeps the estimate of the plan it replaced, which would compound
+    over many rounds of joins."""
+
+    def __init__(self, spark, name: str):
+        self.spark = spark
+        self.folder = work_dir(spark, name)
+        self.n = 0
+
+    def __call__(self, df: DataFrame) -> DataFrame:
+        self.n += 1
+        path = f"{self.folder}/round-{self.n:05d}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
 
 
 def connected_components(film_actor: DataFrame, actors: DataFrame | None = None) -> DataFrame:
@@ -49,7 +63,7 @@ def connected_components(film_actor: DataFrame, actors: DataFrame | None = None)
     when a round changes no actor's label.
     """
     spark = film_actor.sparkSession
-    ensure_checkpoint_dir(spark)
+    _checkpoint = _Rounds(spark, "components")
     edges = _checkpoint(cast_pairs(film_actor))
     nodes = edges.select("actor_id")
     if actors is not None:
@@ -78,7 +92,7 @@ def separation(film_actor: DataFrame, source: int = 1) -> DataFrame:
     yet used, so every film and actor is expanded once.
     """
     spark = film_actor.sparkSession
-    ensure_checkpoint_dir(spark)
+    _checkpoint = _Rounds(spark, "separation")
     edges = _checkpoint(cast_pairs(film_actor))
     visited = _checkpoint(spark.createDataFrame([(int(source), 0)], "actor_id BIGINT, hops INT"))
     frontier = visited
@@ -110,45 +124,54 @@ def pagerank(film_actor: DataFrame, damping: float = 0.85, tol: float = 1e-5) ->
 
     score(v) = (1-d)/N + d * (sum over neighbours u of score(u) * w(u,v) / W(u) + dangling / N),
     where W(u) is u's total edge weight and ``dangling`` the score of actors without co-stars.
+
+    The co-star edges are never formed. Since w(u,v) counts the films u and v share, the neighbour
+    sum factors through films: with x(u) = score(u) / W(u) and S(f) the sum of x over film f's cast,
+    it equals the sum over v's films of S(f) - x(v). W(u) is the sum over u's films of (cast size - 1).
+    So each round is two aggregations over the actor-film bridge, linear in its size even when a
+    film has a very large cast.
+
     Power iteration until no score changes by more than ``tol`` relative to itself; the remaining
-    error is then below tol * d / (1 - d) relative (5.7e-5 with the defaults). Each round is one
-    join and aggregation whose result is checkpointed (which also keeps the query plan from growing
-    round after round), and one small aggregation giving the change and the next dangling mass.
+    error is then below tol * d / (1 - d) relative (5.7e-5 with the defaults). Each round's scores
+    are written once and read back, which also keeps the query plan from growing round after round.
     """
     spark = film_actor.sparkSession
-    ensure_checkpoint_dir(spark)
-    pairs = costar_pairs(film_actor)
-    both = pairs.select(F.col("actor_a").alias("src"), F.col("actor_b").alias("dst"), F.col("shared_films").alias("w")).unionByName(
-        pairs.select(F.col("actor_b").alias("src"), F.col("actor_a").alias("dst"), F.col("shared_films").alias("w"))
-    )
-    out_w = both.groupBy("src").agg(F.sum("w").alias("wsum"))
-    edges = _checkpoint(both.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("wsum")).alias("p")))
+    _checkpoint = _Rounds(spark, "pagerank")
+    bridge = cast_pairs(film_actor)
+    cast = bridge.groupBy("film_id").agg(F.count(F.lit(1)).alias("cast"))
+    edges = _checkpoint(bridge.join(cast, "film_id"))
     nodes = _checkpoint(
-        cast_pairs(film_actor).select("actor_id").distinct()
-        .join(out_w.select(F.col("src").alias("actor_id"), F.lit(False).alias("dangling")), "actor_id", "left")
-        .select("actor_id", F.coalesce("dangling", F.lit(True)).alias("dangling"))
+        edges.groupBy("actor_id").agg(
+            F.sum(F.col("cast") - 1).cast("double").alias("w"), F.count(F.lit(1)).cast("double").alias("films")
+        )
     )
-    n, dangling = nodes.agg(F.count(F.lit(1)), F.sum(F.when(F.col("dangling"), 1.0).otherwise(0.0))).first()
+    n, total_w = nodes.agg(F.count(F.lit(1)), F.sum("w")).first()
     if not n:
         return spark.createDataFrame([], "actor_id BIGINT, score DOUBLE")
-    scores = nodes.withColumn("score", F.lit(1.0 / n))
-    dangling_mass = (dangling or 0.0) / n
+    # Start from the teleport share plus the random walk's stationary share W(u) / sum W, which is
+    # close to the answer, so fewer rounds are needed than from the uniform vector.
+    walk = F.col("w") / F.lit(total_w) if total_w else F.lit(1.0 / n)
+    scores = _checkpoint(nodes.withColumn("score", F.lit((1.0 - damping) / n) + F.lit(damping) * walk))
+    dangling_mass = scores.agg(F.sum(F.when(F.col("w") == 0, F.col("score")).otherwise(0.0))).first()[0] or 0.0
     while True:
         base = (1.0 - damping) / n + damping * dangling_mass / n
-        contrib = edges.join(scores.select(F.col("actor_id").alias("src"), "score"), "src").groupBy("dst").agg(
-            F.sum(F.col("score") * F.col("p")).alias("c")
+        x = scores.select("actor_id", F.when(F.col("w") > 0, F.col("score") / F.col("w")).otherwise(0.0).alias("x"))
+        per_film = edges.join(x, "actor_id").groupBy("film_id").agg(F.sum("x").alias("s"))
+        per_actor = edges.select("actor_id", "film_id").join(per_film, "film_id").groupBy("actor_id").agg(
+            F.sum("s").alias("s")
         )
-        nxt = (
-            scores.select("actor_id", "dangling", F.col("score").alias("old"))
-            .join(contrib.select(F.col("dst").alias("actor_id"), "c"), "actor_id", "left")
-            .select("actor_id", "dangling", (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("score"), "old")
+        nxt = _checkpoint(
+            scores.join(x, "actor_id").join(per_actor, "actor_id", "left").select(
+                "actor_id", "w", "films",
+                (F.lit(base) + F.lit(damping) * (F.coalesce("s", F.lit(0.0)) - F.col("films") * F.col("x"))).alias("score"),
+                F.col("score").alias("old"),
+            )
         )
-        nxt = _checkpoint(nxt)
         change, dangling_mass = nxt.agg(
             F.max(F.abs(F.col("score") - F.col("old")) / F.col("score")),
-            F.sum(F.when(F.col("dangling"), F.col("score")).otherwise(0.0)),
+            F.sum(F.when(F.col("w") == 0, F.col("score")).otherwise(0.0)),
         ).first()
-        scores = nxt.select("actor_id", "dangling", "score")
+        scores = nxt.select("actor_id", "w", "films", "score")
         dangling_mass = dangling_mass or 0.0
         if change is None or change < tol:
             break
