@@ -56,7 +56,7 @@ def extract_to_raw(spark: SparkSession, responses: DataFrame, days, zones: Zones
     resolved_pages(r, max_page).write.mode("overwrite").parquet(f"{run}/pages")
     pages = spark.read.parquet(f"{run}/pages")
     (
-        pages.drop("value").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        rebalance(pages.drop("value"), "ds").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("ds").parquet(zones.pages)
     )
 

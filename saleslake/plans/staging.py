@@ -60,7 +60,7 @@ def raw_to_staging(spark: SparkSession, raw_files: DataFrame, zones: Zones,
         F.when(F.col("layout") != "unreadable", F.size("records")).cast("bigint").alias("records"),
         staged_file_name(F.col("file_path")).alias("staged_name"),
     )
-    audit.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ds").parquet(zones.audit)
+    rebalance(audit, "ds").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ds").parquet(zones.audit)
 
     recs = file_records(laid).select(
         "ds", "file_path", F.col("pos").cast("int").alias("pos"), F.to_json("v").alias("record"), "v"
@@ -73,25 +73,28 @@ def raw_to_staging(spark: SparkSession, raw_files: DataFrame, zones: Zones,
     valid = judged.where(F.col("valid"))
     write_sales_avro(rebalance(valid.select("ds", *SALES_FIELDS), "ds"), zones.stg, ["ds"])
     (
-        judged.where(~F.col("valid")).select("ds", "file_path", "pos", "record", "reason")
+        rebalance(judged.where(~F.col("valid")).select("ds", "file_path", "pos", "record", "reason"), "ds")
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ds").parquet(zones.quarantine)
     )
 
-    per_day = laid.select("ds").distinct().join(
+    # One row per day of the run (a list bounded by the days run), taken while the parse is cached.
+    day_rows = laid.select("ds").distinct().join(
         judged.groupBy("ds").agg(
             F.count(F.when(F.col("valid"), 1)).alias("records_staged"),
             F.count(F.when(~F.col("valid"), 1)).alias("records_rejected"),
         ),
         "ds", "left",
-    ).fillna(0, ["records_staged", "records_rejected"])
+    ).fillna(0, ["records_staged", "records_rejected"]).collect()
+    per_day = spark.createDataFrame(
+        [(str(r.ds), r.records_staged, r.records_rejected) for r in day_rows],
+        "ds STRING, records_staged BIGINT, records_rejected BIGINT",
+    ).select(F.col("ds").cast("date"), "records_staged", "records_rejected")
     # Days of this run whose files hold no valid record: their staged partition must end up empty.
-    empty_days = [r[0] for r in per_day.where(F.col("records_staged") == 0).select("ds").collect()]
-    for d in empty_days:
-        clear_sales_partition(spark, f"{zones.stg}/ds={d}")
+    for r in day_rows:
+        if r.records_staged == 0:
+            clear_sales_partition(spark, f"{zones.stg}/ds={r.ds}")
 
-    run_days = spark.createDataFrame([(str(r[0]),) for r in per_day.select("ds").collect()], "ds STRING").select(
-        F.col("ds").cast("date")
-    )
+    run_days = per_day.select("ds")
     laid.unpersist()
     judged.unpersist()
     staged = read_sales_avro(spark, zones.stg, "ds DATE").join(run_days, "ds", "left_semi")
