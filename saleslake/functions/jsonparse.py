@@ -51,8 +51,12 @@ def with_json_value(df: DataFrame, text: str, out: str) -> DataFrame:
 
 
 def variant_type(v: Column) -> Column:
-    """The JSON kind of a VARIANT: OBJECT, ARRAY, STRING, BOOLEAN, VOID (null) or a numeric SQL type."""
-    return F.regexp_extract(F.schema_of_variant(v), r"^([A-Z]+)", 1)
+    """The JSON kind of a VARIANT: OBJECT, ARRAY, STRING, BOOLEAN, VOID (null) or a numeric SQL type
+    (BIGINT, DECIMAL, DOUBLE, ...), without its parameters or fields."""
+    schema = F.schema_of_variant(v)
+    return F.when(F.startswith(schema, F.lit("OBJECT")), F.lit("OBJECT")).when(
+        F.startswith(schema, F.lit("ARRAY")), F.lit("ARRAY")
+    ).when(F.startswith(schema, F.lit("DECIMAL")), F.lit("DECIMAL")).otherwise(schema)
 
 
 def is_json_array(v: Column) -> Column:
