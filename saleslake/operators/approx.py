@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saleslake.operators.rental import distinct_film_categories, distinct_rentals
+from saleslake.operators.rental import distinct_film_categories, distinct_rentals, hot_copies
+from saleslake.operators.skew import join_splitting_hot_keys
 
 
 def distinct_per_group(df: DataFrame, group: str, value: str, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
@@ -65,6 +66,6 @@ def stratified_sample(t, fraction: float = 0.01, seed: int = 7) -> DataFrame:
     hash of (rental_id, seed): the same seed and input keep the same rows whatever the partitioning,
     and every store is sampled at the same rate."""
     rentals = distinct_rentals(t["rental"], ["rental_id", "inventory_id", "rental_date"])
-    joined = rentals.join(t["inventory"].select("inventory_id", "store_id"), "inventory_id")
+    joined = join_splitting_hot_keys(rentals, t["inventory"].select("inventory_id", "store_id"), "inventory_id", hot_copies(t))
     u = (F.abs(F.xxhash64(F.col("rental_id"), F.lit(seed))) % F.lit(1 << 52)) / F.lit(float(1 << 52))
     return joined.where(u < F.lit(fraction)).select("rental_id", "store_id", "rental_date")

@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 
 from saleslake.functions.timeutil import hours_between, plus_days, utc_date, utc_month
 from saleslake.operators.ranking import dense_rank_desc
+from saleslake.operators.skew import hot_keys, join_splitting_hot_keys
 
 Tables = Mapping[str, DataFrame]
 MONEY = "decimal(15,2)"
@@ -283,11 +284,16 @@ def return_time_by_category(t: Tables) -> DataFrame:
     )
 
 
+def hot_copies(t: Tables) -> list:
+    """Copies holding a large share of all rental rows, to be joined apart (see operators.skew)."""
+    return hot_keys(t["rental"].select("inventory_id"), "inventory_id")
+
+
 def repeat_film_rentals(t: Tables) -> DataFrame:
     r = distinct_rentals(t["rental"], ["rental_id", "inventory_id", "customer_id", "rental_date"])
     inv = t["inventory"].select("inventory_id", "film_id").where(F.col("film_id").isNotNull())
     return (
-        r.join(inv, "inventory_id")
+        join_splitting_hot_keys(r, inv, "inventory_id", hot_copies(t))
         .groupBy("customer_id", "film_id")
         .agg(F.count(F.lit(1)).alias("times"), F.min("rental_date").alias("first_rental"), F.max("rental_date").alias("last_rental"))
         .where(F.col("times") >= 2)
@@ -301,7 +307,7 @@ def overdue_rentals(t: Tables, as_of: str = "2024-01-01 00:00:00") -> DataFrame:
     r = distinct_rentals(t["rental"], ["rental_id", "customer_id", "inventory_id", "rental_date", "return_date"])
     inv = t["inventory"].select("inventory_id", "film_id").where(F.col("film_id").isNotNull())
     films = t["film"].select("film_id", "rental_duration")
-    j = r.join(inv, "inventory_id").join(films, "film_id").withColumn(
+    j = join_splitting_hot_keys(r, inv, "inventory_id", hot_copies(t)).join(films, "film_id").withColumn(
         "due", plus_days(F.col("rental_date"), F.col("rental_duration"))
     )
     late = (F.col("return_date") > F.col("due")) | (F.col("return_date").isNull() & (F.col("due") < asof))
