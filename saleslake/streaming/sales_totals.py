@@ -15,26 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from saleslake.functions.conform import conform_record
-from saleslake.functions.jsonparse import array_elements, is_json_array, parse_single_json
+from saleslake.operators.sales import page_contributions
 from saleslake.schemas import SALES_PAGES_SCHEMA
 from saleslake.streaming.batches import batch_writer, latest_per_key
 
 
-def page_contributions(responses: DataFrame) -> DataFrame:
-    """Per response: ds, page, fetched_at, sales and total of its valid records (0 when failed)."""
-    value = parse_single_json(F.col("body"))
-    good = (F.col("status") == 200) & is_json_array(value)
-    verdicts = F.transform(array_elements(value), lambda v: conform_record(v))
-    valid = F.filter(verdicts, lambda c: c["valid"])
-    return responses.select(
-        "ds", "page", "fetched_at",
-        F.when(good, F.size(valid)).otherwise(0).cast("bigint").alias("sales"),
-        F.when(good, F.aggregate(valid, F.lit(0).cast("bigint"), lambda acc, c: acc + c["price"])).otherwise(0)
-        .cast("bigint").alias("total"),
-    )
-
-
 def start_sales_totals(spark: SparkSession, incoming: str, log: str, checkpoint: str,
                        available_now: bool = True) -> StreamingQuery:
     """Stream response files (Parquet, sales_pages columns) from ``incoming`` into the page log."""
