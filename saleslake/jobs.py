@@ -228,6 +228,10 @@ def page_health_by_day(spark, folder):
     return S.page_health_by_day(api.resolved_pages(_pages(spark, folder)))
 
 
+def client_spend_by_week(spark, folder):
+    return S.client_spend_by_week(_sales(spark, folder))
+
+
 def page_refetch_corrections(spark, folder, max_page: int | None = None):
     return S.page_refetch_corrections(_pages(spark, folder), max_page)
 
