@@ -22,8 +22,8 @@ def spark():
     )
     s.sparkContext.setLogLevel("ERROR")
     # Tests use a checkpoint folder of their own only when the session names none.
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="saleslake-test-"))
+    if not s.conf.get("spark.checkpoint.dir", None) and not s.sparkContext.getCheckpointDir():
+        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="saleslake-test-"))
     yield s
 
 
