@@ -142,12 +142,16 @@ def page_failures(resolved: DataFrame) -> DataFrame:
 
 
 def page_records(resolved: DataFrame) -> DataFrame:
-    """One row per element of every good page, duplicates kept: ds, page, pos (0-based), v (VARIANT)."""
-    # posexplode_outer plus a filter on the generated position keeps the optimizer from pushing an
-    # inferred size() filter below the body parse, which would parse every body twice.
-    return resolved.where(F.col("good")).select(
-        "ds", "page", F.posexplode_outer(array_elements(F.col("value"))).alias("pos", "v")
-    ).where(F.col("pos").isNotNull())
+    """One row per element of every good page, duplicates kept: ds, page, pos (0-based), v (VARIANT).
+
+    The body's elements come from the ``variant_explode`` table function in a lateral join, which
+    walks the parsed body in place instead of first copying it into an array column.
+    """
+    good = resolved.where(F.col("good")).select("ds", "page", F.col("value").alias("body_value")).alias("p")
+    elements = resolved.sparkSession.tvf.variant_explode(F.col("p.body_value").outer()).alias("e")
+    return good.lateralJoin(elements).select(
+        F.col("p.ds").alias("ds"), F.col("p.page").alias("page"), F.col("e.pos").alias("pos"), F.col("e.value").alias("v")
+    )
 
 
 def record_text(v: Column) -> Column:
