@@ -12,10 +12,20 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from saleslake.config import ensure_checkpoint_dir, work_dir
 from saleslake.functions import paths as _paths
+from saleslake.operators import approx as A
+from saleslake.operators import graph as G
+from saleslake.operators import models as M
 from saleslake.operators import rental as R
 from saleslake.operators import reports as Q
 from saleslake.operators import sales as S
+from saleslake.plans import daily as D
+from saleslake.plans import extract as X
+from saleslake.plans import lake as L
+from saleslake.plans import runlog as RL
+from saleslake.plans import staging as ST
+from saleslake.plans.layout import Zones
 from saleslake.sources import api, rawzone
 from saleslake.sources.tables import read_table, read_with_schema, table_path
 from saleslake.schemas import RENTAL_SCHEMAS
@@ -274,17 +284,12 @@ def zone_paths(spark, folder, raw_root: str = _paths.RAW_ROOT, stg_root: str = _
 # ---- staging, lake and ingestion jobs ---------------------------------------------------------
 
 def _zones(spark, name: str):
-    from saleslake.config import work_dir
-    from saleslake.plans.layout import Zones
-
     return Zones.under(work_dir(spark, name))
 
 
 def _stage_raw_files(spark, folder, name: str):
-    from saleslake.plans.staging import raw_to_staging as _stage
-
     zones = _zones(spark, name)
-    return zones, _stage(spark, _raw_files(spark, folder), zones)
+    return zones, ST.raw_to_staging(spark, _raw_files(spark, folder), zones)
 
 
 def raw_to_staging(spark, folder):
@@ -293,31 +298,23 @@ def raw_to_staging(spark, folder):
 
 
 def avro_roundtrip(spark, folder):
-    from saleslake.plans.staging import avro_roundtrip as _roundtrip
-
     zones, st = _stage_raw_files(spark, folder, "avro_roundtrip")
-    return _roundtrip(spark, st.records, zones.work + "/roundtrip")
+    return ST.avro_roundtrip(spark, st.records, zones.work + "/roundtrip")
 
 
 def lake_publish(spark, folder):
-    from saleslake.plans import lake as L
-
     zones, st = _stage_raw_files(spark, folder, "lake_publish")
     L.publish(st.records, zones.lake)
     return L.partition_summary(L.read_lake(spark, zones.lake))
 
 
 def lake_listing(spark, folder):
-    from saleslake.plans import lake as L
-
     zones, st = _stage_raw_files(spark, folder, "lake_listing")
     L.publish(st.records, zones.lake)
     return L.manifest(spark, zones.lake)
 
 
 def lake_range_read(spark, folder, start: str = "2023-11-01", end: str = "2023-11-30"):
-    from saleslake.plans import lake as L
-
     zones, st = _stage_raw_files(spark, folder, "lake_range_read")
     L.publish(st.records, zones.lake)
     return L.read_lake(spark, zones.lake, start, end).select("ds", "client", "purchase_date", "product", "price")
@@ -326,128 +323,90 @@ def lake_range_read(spark, folder, start: str = "2023-11-01", end: str = "2023-1
 def extract_to_raw(spark, folder, max_page: int | None = None):
     """Land every requested day of the response log (all its days) as raw JSON; returns the landed
     records with their page and position."""
-    from saleslake.plans.extract import extract_to_raw as _extract
-
     pages = _pages(spark, folder)
-    return _extract(spark, pages, pages.select("ds").distinct(), _zones(spark, "extract_to_raw"), max_page).records
+    return X.extract_to_raw(spark, pages, pages.select("ds").distinct(), _zones(spark, "extract_to_raw"), max_page).records
 
 
 def daily_sales_run(spark, folder, ds: str = "2023-11-24", max_page: int | None = None):
-    from saleslake.plans.daily import daily_sales_run as _run
-
-    return _run(spark, _pages(spark, folder), ds, _zones(spark, "daily_sales_run"), max_page)
+    return D.daily_sales_run(spark, _pages(spark, folder), ds, _zones(spark, "daily_sales_run"), max_page)
 
 
 def backfill_range(spark, folder, start: str = "2023-10-01", end: str = "2023-12-31", max_page: int | None = None):
-    from saleslake.plans.daily import backfill_range as _backfill
-
-    return _backfill(spark, _pages(spark, folder), start, end, _zones(spark, "backfill_range"), max_page)
+    return D.backfill_range(spark, _pages(spark, folder), start, end, _zones(spark, "backfill_range"), max_page)
 
 
 def catch_up_missing_days(spark, folder, start: str = "2023-10-01", end: str = "2023-12-31"):
-    from saleslake.plans.daily import catch_up_missing_days as _catch_up
-
     runs = read_table(spark, folder, "pipeline_runs")
-    return _catch_up(spark, _pages(spark, folder), runs, start, end, _zones(spark, "catch_up_missing_days"))
+    return D.catch_up_missing_days(spark, _pages(spark, folder), runs, start, end, _zones(spark, "catch_up_missing_days"))
 
 
 def rerun_day(spark, folder, ds: str = "2023-11-24", start: str = "2023-10-01", end: str = "2023-12-31"):
     """Publish the range, then rerun one day; returns the whole lake afterwards."""
-    from saleslake.plans.daily import backfill_range as _backfill, rerun_day as _rerun
-
     zones = _zones(spark, "rerun_day")
     pages = _pages(spark, folder)
-    _backfill(spark, pages, start, end, zones)
-    return _rerun(spark, pages, ds, zones)
+    D.backfill_range(spark, pages, start, end, zones)
+    return D.rerun_day(spark, pages, ds, zones)
 
 
 # ---- co-star graph, approximate answers -------------------------------------------------------
 
 def actor_costar_pairs(spark, folder):
-    from saleslake.operators.graph import costar_pairs
-
-    return costar_pairs(read_table(spark, folder, "film_actor", ["actor_id", "film_id"]))
+    return G.costar_pairs(read_table(spark, folder, "film_actor", ["actor_id", "film_id"]))
 
 
 def actor_costar_components(spark, folder):
-    from saleslake.operators.graph import connected_components
-
-    return connected_components(
+    return G.connected_components(
         read_table(spark, folder, "film_actor", ["actor_id", "film_id"]), read_table(spark, folder, "actor", ["actor_id"])
     )
 
 
 def actor_separation(spark, folder, source: int = 1):
-    from saleslake.operators.graph import separation
-
-    return separation(read_table(spark, folder, "film_actor", ["actor_id", "film_id"]), source)
+    return G.separation(read_table(spark, folder, "film_actor", ["actor_id", "film_id"]), source)
 
 
 def actor_costar_pagerank(spark, folder):
-    from saleslake.operators.graph import pagerank
-
-    return pagerank(read_table(spark, folder, "film_actor", ["actor_id", "film_id"]))
+    return G.pagerank(read_table(spark, folder, "film_actor", ["actor_id", "film_id"]))
 
 
 def approx_distinct_clients_per_day(spark, folder):
-    from saleslake.operators.approx import distinct_per_group
-
-    from saleslake.config import ensure_checkpoint_dir
-
     ensure_checkpoint_dir(spark)
     # Written once: both the sketch pass and the exact pass over small days read these two columns.
     pairs = _sales(spark, folder).select("ds", "client").checkpoint()
-    est = distinct_per_group(pairs, "ds", "client")
+    est = A.distinct_per_group(pairs, "ds", "client")
     return est.select("ds", F.col("estimate").alias("clients_estimate"))
 
 
 def approx_film_rental_percentiles(spark, folder):
-    from saleslake.operators.approx import film_rental_percentiles
-
-    return film_rental_percentiles(_tables(spark, folder, ["rental", "inventory", "film_category", "category"]))
+    return A.film_rental_percentiles(_tables(spark, folder, ["rental", "inventory", "film_category", "category"]))
 
 
 def heavy_hitter_copies(spark, folder, share: float = 0.01):
-    from saleslake.operators.approx import heavy_hitters
-
-    return heavy_hitters(read_table(spark, folder, "rental", ["rental_id", "inventory_id"]), share)
+    return A.heavy_hitters(read_table(spark, folder, "rental", ["rental_id", "inventory_id"]), share)
 
 
 def sample_rentals_by_store(spark, folder, fraction: float = 0.01, seed: int = 7):
-    from saleslake.operators.approx import stratified_sample
-
-    return stratified_sample(_tables(spark, folder, ["rental", "inventory"]), fraction, seed)
+    return A.stratified_sample(_tables(spark, folder, ["rental", "inventory"]), fraction, seed)
 
 
 # ---- models -------------------------------------------------------------------------------------
 
 def rental_demand_forecast(spark, folder):
-    from saleslake.operators.models import demand_forecast
-
-    return demand_forecast(_tables(spark, folder, ["rental", "inventory", "film"]))
+    return M.demand_forecast(_tables(spark, folder, ["rental", "inventory", "film"]))
 
 
 def customer_segments(spark, folder):
-    from saleslake.operators.models import customer_segments as _segments
-
-    return _segments(_tables(spark, folder, ["rental", "payment"]))
+    return M.customer_segments(_tables(spark, folder, ["rental", "payment"]))
 
 
 def late_return_risk(spark, folder):
-    from saleslake.operators.models import late_return_risk as _risk
-
-    return _risk(_tables(spark, folder, ["rental", "inventory", "film"]))
+    return M.late_return_risk(_tables(spark, folder, ["rental", "inventory", "film"]))
 
 
 # ---- run log -----------------------------------------------------------------------------------
 
 def run_log_latest_state(spark, folder):
-    from saleslake.plans.runlog import latest_state
-
-    return latest_state(read_table(spark, folder, "pipeline_runs"))
+    return RL.latest_state(read_table(spark, folder, "pipeline_runs"))
 
 
 def missing_run_days(spark, folder, start: str = "2023-10-01", end: str = "2023-12-31"):
-    from saleslake.plans.runlog import missing_days
-
-    return missing_days(spark, read_table(spark, folder, "pipeline_runs"), start, end)
+    return RL.missing_days(spark, read_table(spark, folder, "pipeline_runs"), start, end)
