@@ -145,9 +145,13 @@ def page_records(resolved: DataFrame) -> DataFrame:
     """One row per element of every good page, duplicates kept: ds, page, pos (0-based), v (VARIANT).
 
     The body's elements come from the ``variant_explode`` table function in a lateral join, which
-    walks the parsed body in place instead of first copying it into an array column.
+    walks the parsed body in place instead of first copying it into an array column. Pages that are
+    not good explode a null body and give no row. There is deliberately no filter on ``good``: the
+    optimizer would push it below the projection that parses the body and parse every body twice.
     """
-    good = resolved.where(F.col("good")).select("ds", "page", F.col("value").alias("body_value")).alias("p")
+    good = resolved.select(
+        "ds", "page", F.when(F.col("good"), F.col("value")).alias("body_value")
+    ).alias("p")
     elements = resolved.sparkSession.tvf.variant_explode(F.col("p.body_value").outer()).alias("e")
     return good.lateralJoin(elements).select(
         F.col("p.ds").alias("ds"), F.col("p.page").alias("page"), F.col("e.pos").alias("pos"), F.col("e.value").alias("v")

@@ -32,3 +32,15 @@ def test_scans_read_only_needed_columns(spark):
 def test_top_actors_per_category_limits_before_shuffle(spark):
     p = _plan(jobs.top_actors_per_category(spark, data("sf0.001")))
     assert "WindowGroupLimit" in p
+
+
+def test_json_is_not_parsed_again_in_a_filter(spark):
+    for q in (jobs.json_array_scan, jobs.conform_sales, jobs.sales_daily_totals, jobs.extract_to_raw):
+        plan = _plan(q(spark, data("sf0.001")))
+        filters = [line for line in plan.splitlines() if line.strip().lstrip("+-: *()0123456789").startswith("Filter")]
+        assert not any("parseJson" in f for f in filters), q.__name__
+
+
+def test_page_parsing_has_one_exchange_before_it(spark):
+    plan = _plan(jobs.sales_daily_totals(spark, data("sf0.001")))
+    assert plan.count("REPARTITION_BY_NUM") == 1
