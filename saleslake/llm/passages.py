@@ -17,8 +17,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from saleslake.llm.storage import Scratch
+from saleslake.llm.storage import Scratch, folded, unfolded
 
 SHINGLE_WORDS = 5
 PASSAGE_WORDS = 50
@@ -192,8 +193,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
                     texts.append(b"".join([*kept, raw[end:]]).decode())
                 else:
                     texts.append(text.as_py())
-            yield batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, pa.string())).select(docs.columns)
+            yield batch.select(["doc_id", "others"]).append_column("changed", pa.array(texts, pa.string()))
 
-    joined = docs.join(spans, docs.doc_id == F.col("cut_id"), "left").select(*[docs[c] for c in docs.columns], "spans")
-    changed = joined.mapInArrow(cut, docs.schema)
-    return changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else changed
+    joined = folded(docs).join(spans, F.col("doc_id") == F.col("cut_id"), "left").select("doc_id", "text", "others", "spans")
+    schema = StructType([*joined.select("doc_id", "others").schema, StructField("changed", StringType())])
+    return unfolded(joined.mapInArrow(cut, schema), docs, F.col("changed"))

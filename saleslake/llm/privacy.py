@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from saleslake.llm.storage import Scratch
+from saleslake.llm.storage import Scratch, folded, unfolded
 
 KINDS = ("email", "ip", "card", "phone", "term")
 #: Share of an entity's information content that a word may disclose.
@@ -86,9 +86,9 @@ def telling_terms(found: DataFrame, docs: DataFrame, scratch: Scratch) -> DataFr
 
 
 def personal_data(docs: DataFrame) -> DataFrame:
-    """``docs`` with a column ``spans``: array of (start, kind, stop, value), places in characters, end exclusive.
+    """Add a column ``spans`` to doc_id, text and the rest: an array of (start, kind, stop, value).
 
-    ``kind`` is a position in ``KINDS``. Null and empty texts have no spans. Terms are looked up by doc_id,
+    Places count characters, the end exclusive. ``kind`` is a position in ``KINDS``. Null and empty texts have no spans. Terms are looked up by doc_id,
     so rows without an id get only what is found by form, and rows that share an id share their terms.
     """
     scratch = Scratch(docs.sparkSession, "privacy")
@@ -123,5 +123,4 @@ def without_personal_data(docs: DataFrame) -> DataFrame:
     names = ", ".join(f"'[{k.upper()}]'" for k in KINDS)
     step = f"if(x.start < s.at, named_struct('at', greatest(s.at, x.stop), 'out', s.out), named_struct('at', x.stop, 'out', concat(s.out, substring(text, s.at + 1, x.start - s.at), array({names})[x.kind])))"
     clean = F.expr(f"if(size(spans) = 0, text, aggregate(spans, named_struct('at', 0, 'out', ''), (s, x) -> {step}, s -> concat(s.out, substring(text, s.at + 1))))")
-    changed = personal_data(docs).withColumn("text", clean).select(*docs.columns)
-    return changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else changed
+    return unfolded(personal_data(folded(docs)), docs, clean)

@@ -6,11 +6,27 @@ planner true sizes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from saleslake.config import work_dir
 
 
+def folded(docs: DataFrame) -> DataFrame:
+    """doc_id, text and all other columns as one struct, so their names can't clash with those of a job."""
+    others = [docs[c] for c in docs.columns if c not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", F.struct(F.lit(True).alias("row"), *others).alias("others"))
+
+
+def unfolded(rows: DataFrame, docs: DataFrame, text: Column) -> DataFrame:
+    """The columns of ``docs`` again, with a new text, and n_chars to match it where the table has that column."""
+    changed = rows.withColumn("text", text)
+    columns = {c: F.col(c) if c in ("doc_id", "text") else F.col("others")[c] for c in docs.columns}
+    if "n_chars" in columns:
+        columns["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return changed.select(*[column.alias(name) for name, column in columns.items()])
+
+
 class Scratch:
     """The intermediate tables of one run of a job, in a fresh folder of their own."""
 

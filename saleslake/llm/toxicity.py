@@ -69,7 +69,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, max_features
     if share < 1:
         known = known.where(F.pmod(F.xxhash64("labelled"), F.lit(1_000_000)) < int(share * 1_000_000))
     # At most about max_rows pairs of an id and a flag, so the table may go to every executor.
-    rows = scratch.save(docs.join(F.broadcast(known), F.col("doc_id") == F.col("labelled")).select("toxic", "text"), "examples")
+    rows = scratch.save(docs.select("doc_id", "text").join(F.broadcast(known), F.col("doc_id") == F.col("labelled")).select("toxic", "text"), "examples")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with_ngram = np.zeros((2, BUCKETS), np.int64)
