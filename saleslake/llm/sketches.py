@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 #: A paragraph ends at a line or sentence end, or is cut after so many characters.
 PARAGRAPH = r"(?s)[^.!?\n]{1,64}[.!?\n]*|[.!?\n]+"
 #: Cells in each of the three groups: of a fingerprint, and of its retries.
-WIDTH, RETRIES = 8, (4, 16, 64, 256)
-#: Documents whose successor is looked up in one task.
-RANGE_DOCS = 2000
+WIDTH, RETRIES = 8, (4, 16, 64)
+#: Documents in a range of ids, and the most ranges; in very large tables the ranges grow instead.
+RANGE_DOCS, MOST_RANGES = 2000, 50_000
 CHECK = 0xFFFFF
 
 
@@ -30,44 +30,52 @@ def digests(text: str) -> str:
     return f"transform({hashed}, h -> shiftleft(h, 20) | (xxhash64(h) & {CHECK}L))"
 
 
-def places(digest: str, cell: str, width: str) -> str:
-    """SQL: does ``digest`` go into cell number ``cell``?"""
-    return f"({cell} = (shiftrightunsigned({digest}, 20) & ({width} - 1)) or {cell} = {width} + (shiftrightunsigned({digest}, 32) & ({width} - 1)) or {cell} = 2 * {width} + (shiftrightunsigned({digest}, 44) & ({width} - 1)))"
+def slots(width: int) -> str:
+    """SQL for the cells of a sketch: which bits of a digest choose within the group, and their value for the cell."""
+    return "array(" + ", ".join(f"named_struct('s', {shift}, 'p', {p}L)" for shift in (20, 32, 44) for p in range(width)) + ")"
 
 
-def sketch(of: str, width: str) -> str:
+def sketch(of: str, width: int) -> str:
     """SQL for the cells of a set of digests."""
-    return f"transform(sequence(0L, 3L * {width} - 1), j -> aggregate({of}, 0L, (x, d) -> if({places('d', 'j', width)}, x ^ d, x)))"
+    return f"transform({slots(width)}, q -> aggregate({of}, 0L, (x, d) -> if((shiftrightunsigned(d, q.s) & {width - 1}L) = q.p, x ^ d, x)))"
 
 
-def peeled(cells: str, width: str, most: str) -> str:
-    """SQL for the number of digests in subtracted cells, at most ``most``; null if they can't all be taken out."""
-    single = f"get(filter(s.cells, c -> c != 0 and (xxhash64(shiftrightunsigned(c, 20)) & {CHECK}L) = (c & {CHECK}L)), 0)"
-    taken = f"transform(array({single}), p -> if(p is null, s, named_struct('cells', transform(s.cells, (c, j) -> if({places('p', 'j', width)}, c ^ p, c)), 'n', s.n + 1)))[0]"
-    return f"aggregate(sequence(1, {most}), named_struct('cells', {cells}, 'n', 0), (s, i) -> {taken}, s -> if(exists(s.cells, c -> c != 0), null, s.n))"
+def peeled(cells: str, width: int, most: str) -> str:
+    """SQL for the number of digests in subtracted cells, found in at most ``most`` rounds; null if some can't be taken out.
+
+    Each round takes every digest that stands alone in a cell out of its other cells.
+    """
+    none = f"array_repeat(0L, {3 * width})"
+    single = f"array_distinct(filter(s.cells, c -> c != 0 and (xxhash64(shiftrightunsigned(c, 20)) & {CHECK}L) = (c & {CHECK}L)))"
+    without = f"zip_with(s.cells, {slots(width)}, (c, q) -> aggregate(found, c, (x, p) -> if((shiftrightunsigned(p, q.s) & {width - 1}L) = q.p, x ^ p, x)))"
+    taken = f"transform(array({single}), found -> if(size(found) = 0, s, named_struct('cells', {without}, 'n', s.n + size(found))))[0]"
+    return f"aggregate(sequence(1, {most}), named_struct('cells', {cells}, 'n', 0), (s, i) -> if(s.cells = {none}, s, {taken}), s -> if(s.cells = {none}, s.n, null))"
 
 
 def difference(a: str, b: str, cells_a: str, cells_b: str) -> str:
     """SQL for the number of digests that only one of two texts has, given their digests and fingerprints."""
-    subtracted = f"zip_with({cells_a}, {cells_b}, (x, y) -> x ^ y)"
-    direct = f"if({subtracted} = array_repeat(0L, {3 * WIDTH}), 0, if(size({a}) + size({b}) > {6 * WIDTH}, null, {peeled(subtracted, f'{WIDTH}L', f'{3 * WIDTH}')}))"
-    # Parts of about four digests; two levels of dealing keep the work near linear.
-    ways = f"cast(least(64, greatest(1, power(2, ceil(log2(sqrt((size({a}) + size({b}) + 1) / 4)))))) as int)"
+    # Without some empty cells there are more digests than the fingerprints can give back.
+    empty = "size(filter(y, c -> c = 0))"
+    direct = f"if({empty} = {3 * WIDTH}, 0, if({empty} < {WIDTH // 2}, null, {peeled('y', WIDTH, f'{3 * WIDTH}')}))"
+    direct = f"transform(array(zip_with({cells_a}, {cells_b}, (c, d) -> c ^ d)), y -> {direct})[0]"
+    # Parts of three to six digests, dealt in two steps to keep the work near linear.
+    bits = f"int(least(12, greatest(0, floor(log2((size({a}) + size({b}) + 1) / 3)))))"
     retry = f"case when size(v.a) + size(v.b) = 0 then 0 else coalesce({', '.join(_retry(w) for w in RETRIES)}, size(array_except(v.a, v.b)) + size(array_except(v.b, v.a))) end"
-    fine = f"aggregate(sequence(0, ways - 1), 0, (n, f) -> n + transform(array({_part('u', 58, 'f')}), v -> {retry})[0])"
-    coarse = f"aggregate(sequence(0, ways - 1), 0, (m, g) -> m + transform(array({_part('t', 52, 'g')}), u -> {fine})[0])"
-    larger = f"transform(array(named_struct('a', {a}, 'b', {b}, 'ways', {ways})), t -> {coarse.replace('ways', 't.ways')})[0]"
+    fine = f"aggregate(sequence(0L, t.fine), 0, (n, f) -> n + transform(array({_part('u', 58, 't.fine', 'f')}), v -> {retry})[0])"
+    coarse = f"aggregate(sequence(0L, t.coarse), 0, (m, g) -> m + transform(array({_part('t', 52, 't.coarse', 'g')}), u -> {fine})[0])"
+    masks = f"transform(array({bits}), b -> named_struct('a', {a}, 'b', {b}, 'fine', shiftleft(1L, b div 2) - 1, 'coarse', shiftleft(1L, b - b div 2) - 1))"
+    larger = f"transform({masks}, t -> {coarse})[0]"
     return f"coalesce({direct}, {larger})"
 
 
-def _part(of: str, bit: int, number: str) -> str:
-    chosen = f"(shiftrightunsigned(d, {bit}) & (ways - 1)) = {number}"
+def _part(of: str, at: int, mask: str, number: str) -> str:
+    chosen = f"(shiftrightunsigned(d, {at}) & {mask}) = {number}"
     return f"named_struct('a', filter({of}.a, d -> {chosen}), 'b', filter({of}.b, d -> {chosen}))"
 
 
 def _retry(width: int) -> str:
-    subtracted = f"zip_with({sketch('v.a', f'{width}L')}, {sketch('v.b', f'{width}L')}, (x, y) -> x ^ y)"
-    return f"if(size(v.a) + size(v.b) > {3 * width}, null, {peeled(subtracted, f'{width}L', 'size(v.a) + size(v.b)')})"
+    subtracted = f"zip_with({sketch('v.a', width)}, {sketch('v.b', width)}, (x, y) -> x ^ y)"
+    return f"if(size(v.a) + size(v.b) > {3 * width}, null, {peeled(subtracted, width, 'size(v.a) + size(v.b)')})"
 
 
 def with_likeness(pairs: DataFrame, a: str, b: str, name: str) -> DataFrame:
@@ -82,7 +90,7 @@ def with_likeness(pairs: DataFrame, a: str, b: str, name: str) -> DataFrame:
 
 def sketched(text: str) -> Column:
     """struct<digests, cells> of a text column."""
-    return F.expr(f"transform(array({digests(text)}), x -> named_struct('digests', x, 'cells', {sketch('x', f'{WIDTH}L')}))[0]")
+    return F.expr(f"transform(array({digests(text)}), x -> named_struct('digests', x, 'cells', {sketch('x', WIDTH)}))[0]")
 
 
 def shown(of: str) -> Column:
@@ -91,21 +99,20 @@ def shown(of: str) -> Column:
 
 
 def with_successor(docs: DataFrame) -> DataFrame:
-    """Add ``next``: the text of the next document by doc_id, of the first document for the last.
+    """Add ``next``: text and sketch of the next document by doc_id, of the first document for the last.
 
-    Documents are dealt into ranges of ids, and the first document of each range is lent to the range
-    before it, so no task sees more than a range.
+    ``docs`` has doc_id, text and own (its sketch). They are dealt into ranges of ids, and the first
+    document of each range is lent to the range before it, so no task sees more than a range.
     """
     low, high, n = docs.select(F.min("doc_id"), F.max("doc_id"), F.count("*")).first()
-    width = max(1, ((high or 0) - (low or 0)) // max(1, n // RANGE_DOCS))
+    width = max(1, -(-((high or 0) - (low or 0) + 1) // min(MOST_RANGES, max(1, n // RANGE_DOCS))))
     ranged = docs.withColumn("range", F.expr(f"coalesce(cast(floor((cast(doc_id as decimal(20, 0)) - {low or 0}) / {width}) as long), -1L)"))
-    # A row for each range.
     heads = ranged.groupBy("range").agg(F.min(F.struct("doc_id", F.xxhash64("text").alias("h"))).alias("head"))
     order = heads.select("head", F.expr("coalesce(lag(range) over (order by range), max(range) over ())").alias("before"))
-    lent = docs.join(order, F.col("doc_id").eqNullSafe(F.col("head.doc_id")) & (F.xxhash64("text") == F.col("head.h")))
-    lent = lent.groupBy("doc_id", "text", F.col("before").alias("range")).count()
-    both = ranged.select("range", F.lit(0).alias("lent"), "doc_id", "text").union(lent.select("range", F.lit(1), "doc_id", "text"))
-    following = F.expr("lead(text) over (partition by range order by lent, doc_id, xxhash64(text))")
+    # At most MOST_RANGES short rows and one more.
+    lent = docs.join(F.broadcast(order), F.col("doc_id").eqNullSafe(F.col("head.doc_id")) & (F.xxhash64("text") == F.col("head.h")))
+    both = ranged.select("range", F.lit(0).alias("lent"), "doc_id", "text", "own").union(lent.select("before", F.lit(1), "doc_id", "text", "own"))
+    following = F.expr("lead(struct(text, own)) over (partition by range order by lent, doc_id, xxhash64(text))")
     return both.withColumn("next", following).where("lent = 0").drop("range", "lent")
 
 
@@ -118,8 +125,8 @@ def compare_versions(docs: DataFrame) -> DataFrame:
     columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    rows = with_successor(texts).withColumn("n_chars", F.length("text").cast("long"))
-    rows = rows.withColumn("edited", F.expr("concat(left(text, int(n_chars - n_chars div 2)), left(next, int(n_chars div 2)))"))
-    rows = rows.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), sketched("text").alias("own"), sketched("edited").alias("other"), sketched("next").alias("following"))
+    rows = with_successor(texts.withColumn("own", sketched("text"))).withColumn("n_chars", F.length("text").cast("long"))
+    rows = rows.withColumn("edited", F.expr("concat(left(text, int(n_chars - n_chars div 2)), left(next.text, int(n_chars div 2)))"))
+    rows = rows.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "own", sketched("edited").alias("other"), F.col("next.own").alias("following"))
     rows = with_likeness(with_likeness(rows, "own", "other", "near_edited"), "own", "following", "near_next")
     return rows.select("doc_id", "n_chars", "edited_sha256", shown("own").alias("fingerprint"), shown("other").alias("edited_fingerprint"), "near_edited", "near_next")
