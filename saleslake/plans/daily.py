@@ -17,13 +17,9 @@ from pyspark.sql import functions as F
 from saleslake.plans import lake as L
 from saleslake.plans.extract import extract_to_raw
 from saleslake.plans.layout import Zones
-from saleslake.plans.staging import raw_to_staging
+from saleslake.plans.staging import landed_to_staging
 from saleslake.schemas import SALES_FIELDS
-
-RUN_LOG_COLUMNS = [
-    "run_id", "ds", "attempt", "started_at", "ended_at", "state", "rows_written", "failed_pages",
-    "records_landed", "records_staged", "records_rejected", "lake_files",
-]
+from saleslake.sources.avro import path_exists
 
 
 def day_range(start: str | _dt.date, end: str | _dt.date) -> list[_dt.date]:
@@ -35,15 +31,22 @@ def day_range(start: str | _dt.date, end: str | _dt.date) -> list[_dt.date]:
 
 
 def read_landed(spark: SparkSession, raw_root: str, days: list[_dt.date]) -> DataFrame:
-    """Landed raw files of ``days`` as ``(file_path, ds, content)``: one row per file read whole,
-    the day from its ``ds=`` folder. The day list becomes a partition filter, so only those folders
-    are listed and read."""
-    df = spark.read.format("text").option("wholetext", True).schema("value STRING, ds DATE").load(raw_root)
+    """Landed records of ``days`` as ``(file_path, ds, record)``: one row per line of the JSON Lines that
+    the extract writes, the day from the ``ds=`` folder. The day list becomes a partition filter, so only
+    those folders are listed and read; large files are split over tasks."""
+    df = spark.read.format("text").schema("value STRING, ds DATE").load(raw_root)
     return df.where(F.col("ds").isin([str(d) for d in days])).select(
-        F.col("_metadata.file_path").alias("file_path"), "ds", F.col("value").alias("content")
+        F.col("_metadata.file_path").alias("file_path"), "ds", F.col("value").alias("record")
     )
 
 
+def earlier_attempts(spark: SparkSession, run_log: str, days: list[_dt.date]) -> DataFrame:
+    """(ds, attempts) of the days in the run log that have run before."""
+    if not path_exists(spark, run_log):
+        return spark.createDataFrame([], "ds DATE, attempts BIGINT")
+    return spark.read.parquet(run_log).where(F.col("ds").isin(days)).groupBy("ds").agg(F.count(F.lit(1)).alias("attempts"))
+
+
 def run_days(spark: SparkSession, responses: DataFrame, days: list[_dt.date], zones: Zones,
              max_page: int | None = None) -> DataFrame:
     """Run the daily job for ``days`` at once; returns the run-log rows of this run:
@@ -58,7 +61,7 @@ def run_days(spark: SparkSession, responses: DataFrame, days: list[_dt.date], zo
 
     staged_counts = None
     if land:
-        st = raw_to_staging(spark, read_landed(spark, zones.raw, land), zones)
+        st = landed_to_staging(spark, read_landed(spark, zones.raw, land), zones)
         L.publish(st.records, zones.lake)
         empty = [r[0] for r in st.per_day.where(F.col("records_staged") == 0).select("ds").collect()]
         landed_days = {r[0] for r in st.per_day.select("ds").collect()}
@@ -66,7 +69,7 @@ def run_days(spark: SparkSession, responses: DataFrame, days: list[_dt.date], zo
         L.clear_days(spark, zones.lake, sorted(set(empty) | (set(land) - landed_days)))
         staged_counts = st.per_day.select("ds", "records_staged")
 
-    files = L.files_per_day(spark, zones.lake)
+    files = L.files_per_day(spark, zones.lake, days)
     out = per_day
     if staged_counts is not None:
         out = out.join(staged_counts, "ds", "left")
@@ -84,8 +87,11 @@ def run_days(spark: SparkSession, responses: DataFrame, days: list[_dt.date], zo
         )
     )
     ended = _dt.datetime.now(_dt.timezone.utc)
+    out = out.join(earlier_attempts(spark, zones.run_log, days), "ds", "left")
+    number = F.array_position(F.array(*[F.lit(d) for d in days]), F.col("ds")) - 1
     log = out.select(
-        F.lit(run_id).cast("bigint").alias("run_id"), "ds", F.lit(1).alias("attempt"),
+        (F.lit(run_id) + number).cast("bigint").alias("run_id"), "ds",
+        (F.coalesce("attempts", F.lit(0)) + 1).cast("int").alias("attempt"),
         F.lit(started).alias("started_at"), F.lit(ended).alias("ended_at"),
         F.when(F.col("kept_old"), F.lit("failed")).otherwise(F.lit("success")).alias("state"),
         F.col("records_staged").alias("rows_written"), "failed_pages",
@@ -93,7 +99,7 @@ def run_days(spark: SparkSession, responses: DataFrame, days: list[_dt.date], zo
     )
     log.write.mode("append").parquet(zones.run_log)
     per_day.unpersist()
-    written = spark.read.parquet(zones.run_log).where(F.col("run_id") == F.lit(run_id))
+    written = spark.read.parquet(zones.run_log).where(F.col("run_id").between(run_id, run_id + len(days) - 1))
     return written.select("ds", "records_landed", "records_staged", "records_rejected", "failed_pages", "lake_files")
 
 

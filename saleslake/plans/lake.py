@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saleslake.functions.paths import date_partition_columns, partition_dir
-from saleslake.sources.avro import clear_sales_partition, read_sales_avro, write_sales_avro
+from saleslake.sources.avro import clear_partition, path_exists, read_sales_avro, write_sales_avro
 
 PARTITIONS = ["year", "month", "day"]
 PARTITION_DDL = "year STRING, month STRING, day STRING"
@@ -27,7 +27,7 @@ def publish(staged: DataFrame, dataset: str) -> None:
 def clear_days(spark: SparkSession, dataset: str, days: list[_dt.date]) -> None:
     """Empty the partitions of ``days`` (days rerun with no records)."""
     for d in days:
-        clear_sales_partition(spark, f"{dataset}/year={d:%Y}/month={d:%m}/day={d:%d}")
+        clear_partition(spark, f"{dataset}/year={d:%Y}/month={d:%m}/day={d:%d}")
 
 
 def read_lake(spark: SparkSession, dataset: str, start: str | _dt.date | None = None,
@@ -53,11 +53,16 @@ def partition_summary(lake: DataFrame) -> DataFrame:
     )
 
 
-def manifest(spark: SparkSession, dataset: str) -> DataFrame:
+def manifest(spark: SparkSession, dataset: str, days: list[_dt.date] | None = None) -> DataFrame:
     """Data files of the lake per partition folder: partition_dir ('year=YYYY/month=MM/day=DD'),
-    files and bytes. Only file metadata is read (no file content); zero-byte markers are left out."""
+    files and bytes. Only file metadata is read (no file content); zero-byte markers are left out.
+    With ``days`` only their partitions are listed. Days or a lake not yet published have no row."""
+    folders = [dataset] if days is None else [f"{dataset}/year={d:%Y}/month={d:%m}/day={d:%d}" for d in days]
+    folders = [f for f in folders if path_exists(spark, f)]
+    if not folders:
+        return spark.createDataFrame([], "partition_dir STRING, files BIGINT, bytes BIGINT")
     files = (
-        spark.read.format("binaryFile").option("recursiveFileLookup", True).load(dataset)
+        spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folders)
         .select(F.col("path"), F.col("length"))
         .where(F.col("length") > 0)
     )
@@ -70,9 +75,9 @@ def manifest(spark: SparkSession, dataset: str) -> DataFrame:
     )
 
 
-def files_per_day(spark: SparkSession, dataset: str) -> DataFrame:
+def files_per_day(spark: SparkSession, dataset: str, days: list[_dt.date] | None = None) -> DataFrame:
     """(ds, lake_files) from the manifest."""
-    m = manifest(spark, dataset)
+    m = manifest(spark, dataset, days)
     ds = F.to_date(F.regexp_replace("partition_dir", r"year=([0-9]{4})/month=([0-9]{2})/day=([0-9]{2})", "$1-$2-$3"))
     return m.select(ds.alias("ds"), F.col("files").alias("lake_files"))
 

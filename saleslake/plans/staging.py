@@ -17,10 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saleslake.functions.conform import with_conformance
+from saleslake.functions.jsonparse import with_json_value
 from saleslake.functions.paths import base_name, staged_file_name
 from saleslake.plans.layout import Zones
 from saleslake.schemas import SALES_FIELDS
-from saleslake.sources.avro import clear_sales_partition, read_sales_avro, write_sales_avro
+from saleslake.sources.avro import clear_partition, read_sales_avro, write_sales_avro
 from saleslake.sources.rawzone import file_records, with_layout
 from saleslake.sources.tables import rebalance
 
@@ -54,17 +55,40 @@ def raw_to_staging(spark: SparkSession, raw_files: DataFrame, zones: Zones,
     if days is not None:
         files = files.where(F.col("ds").isin([str(d) for d in days]))
     laid = with_layout(files).persist(StorageLevel.MEMORY_AND_DISK)
-
     audit = laid.select(
         "ds", "file_path", "layout",
         F.when(F.col("layout") != "unreadable", F.size("records")).cast("bigint").alias("records"),
         staged_file_name(F.col("file_path")).alias("staged_name"),
     )
-    rebalance(audit, "ds").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ds").parquet(zones.audit)
-
     recs = file_records(laid).select(
         "ds", "file_path", F.col("pos").cast("int").alias("pos"), F.to_json("v").alias("record"), "v"
     )
+    staged = _stage(spark, audit, recs, zones)
+    laid.unpersist()
+    return staged
+
+
+def landed_to_staging(spark: SparkSession, lines: DataFrame, zones: Zones) -> Staged:
+    """Stage landed JSON Lines (``file_path, ds, record``), one record per line as the extract wrote them.
+
+    A line is one record whatever it holds: a record that is itself an array is one invalid record. Large
+    files are split over tasks, so a quarantined record is named by its file and text, without a position.
+    """
+    _require(zones.stg, "staging root")
+    parsed = with_json_value(lines, "record", "v").persist(StorageLevel.MEMORY_AND_DISK)
+    written = F.trim("record") != ""
+    audit = parsed.groupBy("ds", "file_path").agg(F.count(F.when(written, 1)).alias("records")).select(
+        "ds", "file_path", F.when(F.col("records") > 0, F.lit("lines")).otherwise(F.lit("empty")).alias("layout"),
+        "records", staged_file_name(F.col("file_path")).alias("staged_name"),
+    )
+    staged = _stage(spark, audit, parsed.where(written).select("ds", "file_path", F.lit(None).cast("int").alias("pos"), "record", "v"), zones)
+    parsed.unpersist()
+    return staged
+
+
+def _stage(spark: SparkSession, audit: DataFrame, recs: DataFrame, zones: Zones) -> Staged:
+    """Write the audit, the valid records and the quarantine of the days in ``audit``, and read them back."""
+    rebalance(audit, "ds").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ds").parquet(zones.audit)
     judged = with_conformance(recs, "v").select(
         "ds", "file_path", "pos", "record", "c.valid", "c.reason", *[F.col("c." + n).alias(n) for n in SALES_FIELDS]
     )
@@ -78,7 +102,7 @@ def raw_to_staging(spark: SparkSession, raw_files: DataFrame, zones: Zones,
     )
 
     # One row per day of the run (a list bounded by the days run), taken while the parse is cached.
-    day_rows = laid.select("ds").distinct().join(
+    day_rows = audit.select("ds").distinct().join(
         judged.groupBy("ds").agg(
             F.count(F.when(F.col("valid"), 1)).alias("records_staged"),
             F.count(F.when(~F.col("valid"), 1)).alias("records_rejected"),
@@ -89,18 +113,24 @@ def raw_to_staging(spark: SparkSession, raw_files: DataFrame, zones: Zones,
         [(str(r.ds), r.records_staged, r.records_rejected) for r in day_rows],
         "ds STRING, records_staged BIGINT, records_rejected BIGINT",
     ).select(F.col("ds").cast("date"), "records_staged", "records_rejected")
-    # Days of this run whose files hold no valid record: their staged partition must end up empty.
+    # A partition without rows in this run would keep what an earlier run wrote.
     for r in day_rows:
         if r.records_staged == 0:
-            clear_sales_partition(spark, f"{zones.stg}/ds={r.ds}")
-
-    run_days = per_day.select("ds")
-    laid.unpersist()
+            clear_partition(spark, f"{zones.stg}/ds={r.ds}")
+        if r.records_rejected == 0:
+            clear_partition(spark, f"{zones.quarantine}/ds={r.ds}")
     judged.unpersist()
-    staged = read_sales_avro(spark, zones.stg, "ds DATE").join(run_days, "ds", "left_semi")
-    quarantine = spark.read.parquet(zones.quarantine).join(run_days, "ds", "left_semi")
-    audit_back = spark.read.parquet(zones.audit).join(run_days, "ds", "left_semi")
-    return Staged(staged.select("ds", *SALES_FIELDS), quarantine, audit_back, per_day)
+
+    # The days are known here, so only their partitions are read.
+    of_run = F.col("ds").isin([r.ds for r in day_rows])
+    quarantined = "file_path STRING, pos INT, record STRING, reason STRING, ds DATE"
+    audited = "file_path STRING, layout STRING, records BIGINT, staged_name STRING, ds DATE"
+    return Staged(
+        read_sales_avro(spark, zones.stg, "ds DATE").where(of_run).select("ds", *SALES_FIELDS),
+        spark.read.schema(quarantined).parquet(zones.quarantine).where(of_run),
+        spark.read.schema(audited).parquet(zones.audit).where(of_run),
+        per_day,
+    )
 
 
 def avro_roundtrip(spark: SparkSession, staged: DataFrame, folder: str) -> DataFrame:

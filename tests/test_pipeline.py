@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from saleslake.plans import daily, lake
 from saleslake.plans.extract import extract_to_raw
 from saleslake.plans.layout import Zones
+from saleslake.plans.staging import raw_to_staging
 from saleslake.sources import api
 
 T0 = dt.datetime(2023, 1, 10, tzinfo=dt.timezone.utc)
@@ -194,3 +195,51 @@ def test_backfill_counts_match_pages(spark, dataset):
         assert r.records_staged == (0 if kept_old else valid.get(ds, 0))
         assert r.records_rejected == r.records_landed - r.records_staged
         assert (r.lake_files >= 1) == (r.records_staged > 0) or kept_old
+
+
+def test_clean_days_stage_on_a_fresh_zone(spark, scratch):
+    zones = Zones.under(scratch)
+    rows = [("2023-01-01", 1, 200, [rec("a", 1), rec("b", 2), rec("c", 3)], 0)]
+    assert log_rows(daily.daily_sales_run(spark, responses(spark, rows), "2023-01-01", zones)) == {"2023-01-01": (3, 3, 0, 0)}
+    assert [r[1:] for r in lake_rows(spark, zones)] == [("a", 1), ("b", 2), ("c", 3)]
+
+
+def test_raw_files_without_a_bad_record_stage_on_a_fresh_zone(spark, scratch):
+    files = spark.createDataFrame([("raw/sales/2023-01-01/a.json", dt.date(2023, 1, 1), json.dumps([rec("a", 1)]))], "file_path string, ds date, content string")
+    staged = raw_to_staging(spark, files, Zones.under(scratch))
+    assert (staged.records.count(), staged.quarantine.count(), staged.audit.count()) == (1, 0, 1)
+
+
+def test_a_day_of_failures_before_any_lake_is_logged(spark, scratch):
+    rows = [("2023-01-01", 1, 503, None, 0)]
+    run = daily.backfill_range(spark, responses(spark, rows), "2023-01-01", "2023-01-02", Zones.under(scratch))
+    assert log_rows(run) == {"2023-01-01": (0, 0, 0, 1), "2023-01-02": (0, 0, 0, 0)}
+
+
+def test_an_array_inside_a_page_is_one_invalid_record(spark, scratch):
+    rows = [("2023-01-01", 1, 200, [[rec("a", 1), rec("a", 1)]], 0)]
+    assert log_rows(daily.daily_sales_run(spark, responses(spark, rows), "2023-01-01", Zones.under(scratch))) == {"2023-01-01": (1, 0, 1, 0)}
+
+
+def test_a_rerun_replaces_quarantine_and_listing_too(spark, scratch):
+    zones = Zones.under(scratch)
+    for body in ([rec("a", 1), {"client": "x"}], [rec("b", 2)], []):
+        run = daily.daily_sales_run(spark, responses(spark, [("2023-01-01", 1, 200, body, 0)]), "2023-01-01", zones)
+        quarantine = spark.read.schema("record STRING, ds DATE").parquet(zones.quarantine).count()
+        assert quarantine == sum(len(r) < 4 for r in body)
+    assert run.first().lake_files == 0 and lake.manifest(spark, zones.lake).count() == 0
+
+
+def test_the_log_counts_attempts_and_gives_each_row_its_own_id(spark, scratch):
+    zones = Zones.under(scratch)
+    for _ in range(2):
+        daily.backfill_range(spark, responses(spark, FIRST), "2023-01-01", "2023-01-02", zones)
+    rows = spark.read.parquet(zones.run_log).collect()
+    assert sorted((str(r.ds), r.attempt) for r in rows) == [("2023-01-01", 1), ("2023-01-01", 2), ("2023-01-02", 1), ("2023-01-02", 2)]
+    assert len({r.run_id for r in rows}) == 4
+
+
+def test_a_one_day_run_reads_only_its_own_partition(spark, scratch):
+    files = spark.createDataFrame([("raw/sales/2023-01-01/a.json", dt.date(2023, 1, 1), json.dumps([rec("a", 1)]))], "file_path string, ds date, content string")
+    plan = raw_to_staging(spark, files, Zones.under(scratch)).records._jdf.queryExecution().executedPlan().toString()
+    assert "2023-01-01" in plan.split("PartitionFilters:")[1].split("]")[0] or "19358" in plan.split("PartitionFilters:")[1].split("]")[0]

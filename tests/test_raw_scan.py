@@ -45,3 +45,18 @@ def test_scan_and_counts_match_python(spark, dataset):
     assert got.keys() == expected.keys()
     assert all(got[k] == expected[k] for k in expected)
     assert Counter(k[0] for k in got) == Counter(k[0] for k in expected)
+
+
+def test_hidden_json_files_are_refused_by_name(spark, scratch):
+    import os
+
+    from saleslake.sources.rawzone import read_raw_zone
+
+    os.makedirs(f"{scratch}/2023-01-01")
+    for name in ("a.json", "_notes.txt"):
+        with open(f"{scratch}/2023-01-01/{name}", "w") as f:
+            f.write("[1]")
+    assert read_raw_zone(spark, scratch).count() == 1
+    os.rename(f"{scratch}/2023-01-01/a.json", f"{scratch}/2023-01-01/_late.json")
+    with pytest.raises(ValueError, match="_late.json"):
+        read_raw_zone(spark, scratch)
