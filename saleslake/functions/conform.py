@@ -70,15 +70,6 @@ def _verdict(kind: Column, fields: dict[str, tuple[Column, Column]]) -> Column:
     )
 
 
-def conform_record(v: Column) -> Column:
-    """The verdict struct of a record VARIANT, as one expression."""
-    fields = {}
-    for name in SALES_FIELDS:
-        fv = F.try_variant_get(v, "$." + name, "variant")
-        fields[name] = (fv, variant_type(fv))
-    return _verdict(variant_type(v), fields)
-
-
 def with_conformance(df: DataFrame, v: str, out: str = "c") -> DataFrame:
     """``df`` plus struct column ``out`` = (valid, reason, client, purchase_date, product, price) of
     the record VARIANT in column ``v``. Field values and kinds are extracted once, in their own

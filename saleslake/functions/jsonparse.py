@@ -7,6 +7,10 @@ being the marker, exactly when the text is one complete value with nothing after
 contains the marker falls back to a one-element wrap, which is exact for everything but a second
 top-level value separated by a comma.
 
+A VARIANT can't hold a key twice, so that parser refuses objects with a repeated key. They are valid
+JSON, and the last value of the key counts. What it refuses is therefore read once more as text, element
+by element, and each object is put together from the last entry of every key.
+
 The DataFrame steps below (``with_json_value``, ``with_layout``) stage each parse in its own
 projection. A parsed column is referenced several times afterwards, and Spark does not merge a
 projection whose expensive column would then be computed more than once, so each text is parsed once.
@@ -20,6 +24,34 @@ from pyspark.sql import functions as F
 _MARK = "⁣saleslake:end-of-text⁣"
 
 
+# The text readers accept more than JSON unless told not to.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _last_of_each_key(text: Column) -> Column:
+    """The VARIANT of a JSON object whose own keys may repeat, else null."""
+    entries = F.array(F.map_entries(F.from_json(text, "map<string,variant>", _STRICT)))
+
+    def last(e: Column) -> Column:
+        return F.filter(e, lambda x, i: ~F.exists(F.slice(e, i + 2, F.size(e)), lambda y: y["key"] == x["key"]))
+
+    return F.to_variant_object(F.map_from_entries(F.transform(entries, last)[0]))
+
+
+def _with_repeated_keys(text: Column) -> Column:
+    """The VARIANT of an object, or of an array of records, in which keys repeat; null for any other text.
+
+    An element that repeats a key further down becomes a text value, so it costs one record, not the page.
+    """
+    parts = F.from_json(F.concat(F.lit("["), text, F.lit(',"' + _MARK + '"]')), "array<string>", _STRICT)
+    whole = F.when((F.size(parts) == 2) & (parts[1] == F.lit(_MARK)), parts[0])
+    records = F.transform(
+        F.from_json(whole, "array<string>", _STRICT),
+        lambda e: F.coalesce(F.try_parse_json(e), _last_of_each_key(e), F.try_variant_get(F.to_variant_object(F.array(e)), "$[0]", "variant")),
+    )
+    return F.when(text.rlike(r"^\s*\["), F.to_variant_object(records)).when(text.rlike(r"^\s*\{"), _last_of_each_key(whole))
+
+
 def _wrapped(text: Column) -> Column:
     return F.try_variant_get(
         F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"' + _MARK + '"]'))), "$", "array<variant>"
@@ -35,6 +67,7 @@ def _unwrap(text: Column, wrapped: Column) -> Column:
     return (
         F.when(F.instr(text, _MARK) > 0, F.when(F.size(loose) == 1, F.try_element_at(loose, F.lit(1))))
         .when(strict_ok, F.try_element_at(wrapped, F.lit(1)))
+        .when(wrapped.isNull(), _with_repeated_keys(text))
     )
 
 
@@ -73,14 +106,6 @@ def blank(text: Column) -> Column:
     return text.rlike(r"^\s*$")
 
 
-def json_lines(text: Column) -> Column:
-    """ARRAY<VARIANT> of the non-blank lines of ``text`` when every one of them is exactly one JSON
-    value; null when any non-blank line is not."""
-    lines = F.filter(F.split(text, "\n"), lambda line: ~blank(line))
-    values = F.transform(lines, parse_single_json)
-    return F.when(F.forall(values, lambda x: x.isNotNull()), values)
-
-
 def with_layout(df: DataFrame, content: str = "content") -> DataFrame:
     """``df`` plus ``layout`` and ``records`` (ARRAY<VARIANT>) of each file's text.
 

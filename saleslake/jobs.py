@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from saleslake.config import ensure_checkpoint_dir, work_dir
 from saleslake.functions import paths as _paths
 from saleslake.operators import approx as A
+from saleslake.operators import audits as AU
 from saleslake.operators import graph as G
 from saleslake.operators import models as M
 from saleslake.operators import rental as R
@@ -23,11 +24,12 @@ from saleslake.operators import sales as S
 from saleslake.plans import daily as D
 from saleslake.plans import extract as X
 from saleslake.plans import lake as L
+from saleslake.plans import reconcile as RC
 from saleslake.plans import runlog as RL
 from saleslake.plans import staging as ST
 from saleslake.plans.layout import Zones
 from saleslake.sources import api, rawzone
-from saleslake.sources.tables import read_table, read_with_schema, table_path
+from saleslake.sources.tables import read_table, read_with_schema, rebalance, table_path
 from saleslake.schemas import RENTAL_SCHEMAS
 
 # Columns each store table contributes to the reports; reading only these keeps scans narrow.
@@ -114,6 +116,14 @@ def payment_latest_version(spark, folder):
     return R.payment_latest_version(_tables(spark, folder, ["payment"]))
 
 
+def double_rented_copies(spark, folder):
+    return AU.double_rented_copies(read_table(spark, folder, "rental", ["rental_id", "inventory_id", "rental_date", "return_date"]))
+
+
+def store_revenue_by_city(spark, folder):
+    return AU.store_revenue_by_city(_tables(spark, folder, ["payment", "rental", "inventory", "store_customer", "address", "city"]))
+
+
 def unpaid_rentals(spark, folder):
     return R.unpaid_rentals(_tables(spark, folder, ["rental", "payment"]))
 
@@ -242,6 +252,10 @@ def client_spend_by_week(spark, folder):
     return S.client_spend_by_week(_sales(spark, folder))
 
 
+def sales_field_drift(spark, folder):
+    return S.sales_field_drift(api.resolved_pages(_pages(spark, folder)))
+
+
 def page_refetch_corrections(spark, folder, max_page: int | None = None):
     return S.page_refetch_corrections(_pages(spark, folder), max_page)
 
@@ -252,8 +266,6 @@ def api_page_failures(spark, folder, max_page: int | None = None):
 
 # ---- raw zone ----------------------------------------------------------------------------------
 
-
-
 def _raw_files(spark, folder):
     return read_table(spark, folder, "raw_files", ["file_path", "ds", "content"])
 
@@ -320,6 +332,17 @@ def lake_range_read(spark, folder, start: str = "2023-11-01", end: str = "2023-1
     return L.read_lake(spark, zones.lake, start, end).select("ds", "client", "purchase_date", "product", "price")
 
 
+def lake_daily_reconciliation(spark, folder):
+    return RC.record_differences(read_table(spark, folder, "staged_sales"), read_table(spark, folder, "lake_sales"))
+
+
+def lake_repair(spark, folder):
+    """Restore the published lake from its table as Avro partitions, then republish the days that differ from staging."""
+    zones = _zones(spark, "lake_repair")
+    L.publish(rebalance(read_table(spark, folder, "lake_sales"), "ds"), zones.lake)
+    return RC.repair_lake(spark, read_table(spark, folder, "staged_sales"), zones.lake)
+
+
 def extract_to_raw(spark, folder, max_page: int | None = None):
     """Land every requested day of the response log (all its days) as raw JSON; returns the landed
     records with their page and position."""
@@ -398,8 +421,8 @@ def customer_segments(spark, folder):
     return M.customer_segments(_tables(spark, folder, ["rental", "payment"]))
 
 
-def late_return_risk(spark, folder):
-    return M.late_return_risk(_tables(spark, folder, ["rental", "inventory", "film"]))
+def late_return_risk(spark, folder, as_of: str = "2024-01-01 00:00:00"):
+    return M.late_return_risk(_tables(spark, folder, ["rental", "inventory", "film"]), as_of)
 
 
 # ---- run log -----------------------------------------------------------------------------------

@@ -37,12 +37,15 @@ PAYMENT_COLUMNS = ["payment_id", "customer_id", "staff_id", "rental_id", "amount
 
 def current_payments(payment: DataFrame) -> DataFrame:
     """Merge payment versions: per payment_id the row with the latest last_update, all columns as
-    stored. Applying it again, or to the table plus older versions, gives the same rows."""
+    stored. Applying it again, or to the table plus older versions, gives the same rows.
+
+    No two versions of a payment share last_update. Every column is picked by itself: single values of
+    fixed width can be updated in place, which a hash aggregation needs, and a struct of them can't.
+    """
     others = [c for c in PAYMENT_COLUMNS if c != "payment_id"]
     return (
         payment.groupBy("payment_id")
-        .agg(F.max_by(F.struct(*others), "last_update").alias("v"))
-        .select("payment_id", *[F.col("v." + c).alias(c) for c in others])
+        .agg(*[F.max_by(c, "last_update").alias(c) for c in others])
     )
 
 

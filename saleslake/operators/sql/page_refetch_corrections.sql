@@ -34,17 +34,20 @@ conformed AS (
 contrib AS (
   SELECT j.ds, j.page, j.fetched_at,
          count(c.e) FILTER (WHERE c.reason IS NULL) AS sales,
-         coalesce(sum(c.price_value) FILTER (WHERE c.reason IS NULL), 0) AS total
+         coalesce(sum(c.price_value) FILTER (WHERE c.reason IS NULL), 0) AS total,
+         list_sort(list(concat_ws(chr(31), json_extract_string(c.e, '$.client'), json_extract_string(c.e, '$.purchase_date'),
+                                  json_extract_string(c.e, '$.product'), c.price_value)) FILTER (WHERE c.e IS NOT NULL AND c.reason IS NULL)) AS content
   FROM judged j LEFT JOIN conformed c ON c.ds = j.ds AND c.page = j.page AND c.fetched_at = j.fetched_at
   GROUP BY j.ds, j.page, j.fetched_at
 ),
 per_page AS (
   SELECT ds, page, count(*) AS attempts,
          arg_min(sales, fetched_at) AS first_sales, arg_min(total, fetched_at) AS first_total,
-         arg_max(sales, fetched_at) AS last_sales, arg_max(total, fetched_at) AS last_total
+         arg_max(sales, fetched_at) AS last_sales, arg_max(total, fetched_at) AS last_total,
+         arg_min(coalesce(content, []), fetched_at) AS first_content, arg_max(coalesce(content, []), fetched_at) AS last_content
   FROM contrib GROUP BY ds, page
 )
 SELECT ds, count(*) AS refetched_pages,
-       count(*) FILTER (WHERE first_sales <> last_sales OR first_total <> last_total) AS changed_pages,
+       count(*) FILTER (WHERE first_content <> last_content) AS changed_pages,
        sum(last_sales - first_sales) AS sales_delta, sum(last_total - first_total) AS price_delta
 FROM per_page WHERE attempts > 1 GROUP BY ds

@@ -57,15 +57,19 @@ RENTAL_SCHEMAS: dict[str, str] = {
     ),
 }
 
+# The store's customers and where they live.
+CUSTOMER_SCHEMAS: dict[str, str] = {
+    "store_customer": (
+        "customer_id BIGINT, store_id BIGINT, first_name STRING, last_name STRING, address_id BIGINT, "
+        "active BOOLEAN, last_update TIMESTAMP"
+    ),
+    "address": "address_id BIGINT, address STRING, city_id BIGINT, postal_code STRING, last_update TIMESTAMP",
+    "city": "city_id BIGINT, city STRING, country_id BIGINT, last_update TIMESTAMP",
+}
+
 SALES_PAGES_SCHEMA = "ds DATE, page INT, status INT, body STRING, fetched_at TIMESTAMP"
 RAW_FILES_SCHEMA = "file_path STRING, ds DATE, content STRING, modified_at TIMESTAMP"
 PIPELINE_RUNS_SCHEMA = (
     "run_id BIGINT, ds DATE, attempt INT, started_at TIMESTAMP, ended_at TIMESTAMP, state STRING, "
     "rows_written BIGINT, failed_pages INT"
 )
-
-# The run log the ingestion jobs append to.
-RUN_LOG_SCHEMA = (
-    "ds DATE, records_landed BIGINT, records_staged BIGINT, records_rejected BIGINT, "
-    "failed_pages INT, lake_files BIGINT"
-)

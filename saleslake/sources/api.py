@@ -12,7 +12,7 @@ every action on a live fetch would call the API again.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -24,7 +24,7 @@ from saleslake.sources.tables import shuffle_partitions
 
 RESPONSE_SCHEMA = "ds DATE, page INT, status INT, body STRING, fetched_at TIMESTAMP"
 
-Fetch = Callable[[_dt.date, int], tuple[int | None, str | None]]
+Fetch = Callable[..., tuple[int | None, str | None]]
 
 
 def request_table(days: DataFrame, pages: int) -> DataFrame:
@@ -55,7 +55,9 @@ def http_fetcher(base_url: str, token: str, timeout: float = 30.0) -> Fetch:
 
 
 def fetch_pages(requests_df: DataFrame, fetch: Fetch, parallelism: int | None = None) -> DataFrame:
-    """Call ``fetch`` for every (ds, page) row on the executors; returns a response table.
+    """Call ``fetch(ds, page)`` for every row on the executors; returns a response table.
+
+    Further columns of the request table, such as a cursor, are passed to ``fetch`` by name.
 
     ``parallelism`` caps the number of concurrent requests (tasks); by default the request table's
     partitioning is kept.
@@ -65,13 +67,11 @@ def fetch_pages(requests_df: DataFrame, fetch: Fetch, parallelism: int | None =
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
         for batch in batches:
-            ds_col = batch.column("ds").to_pylist()
-            page_col = batch.column("page").to_pylist()
             out = {"ds": [], "page": [], "status": [], "body": [], "fetched_at": []}
-            for ds, page in zip(ds_col, page_col):
-                status, body = fetch(ds, page)
-                out["ds"].append(ds)
-                out["page"].append(page)
+            for request in batch.to_pylist():
+                status, body = fetch(**request)
+                out["ds"].append(request["ds"])
+                out["page"].append(request["page"])
                 out["status"].append(status)
                 out["body"].append(body)
                 out["fetched_at"].append(_dt.datetime.now(_dt.timezone.utc))
@@ -83,7 +83,7 @@ def fetch_pages(requests_df: DataFrame, fetch: Fetch, parallelism: int | None =
                 ),
             )
 
-    return requests_df.select("ds", F.col("page").cast("int")).mapInArrow(run, RESPONSE_SCHEMA)
+    return requests_df.withColumn("page", F.col("page").cast("int")).mapInArrow(run, RESPONSE_SCHEMA)
 
 
 def limit_pages(responses: DataFrame, max_page: int | None) -> DataFrame:
@@ -141,8 +141,8 @@ def page_failures(resolved: DataFrame) -> DataFrame:
     return resolved.where(~F.col("good")).select("ds", "page", "status", "reason")
 
 
-def page_records(resolved: DataFrame) -> DataFrame:
-    """One row per element of every good page, duplicates kept: ds, page, pos (0-based), v (VARIANT).
+def page_records(resolved: DataFrame, keys: Sequence[str] = ("ds", "page")) -> DataFrame:
+    """One row per element of every good page, duplicates kept: ``keys``, pos (0-based), v (VARIANT).
 
     The body's elements come from the ``variant_explode`` table function in a lateral join, which
     walks the parsed body in place instead of first copying it into an array column. Pages that are
@@ -150,19 +150,14 @@ def page_records(resolved: DataFrame) -> DataFrame:
     optimizer would push it below the projection that parses the body and parse every body twice.
     """
     good = resolved.select(
-        "ds", "page", F.when(F.col("good"), F.col("value")).alias("body_value")
+        *keys, F.when(F.col("good"), F.col("value")).alias("body_value")
     ).alias("p")
     elements = resolved.sparkSession.tvf.variant_explode(F.col("p.body_value").outer()).alias("e")
     return good.lateralJoin(elements).select(
-        F.col("p.ds").alias("ds"), F.col("p.page").alias("page"), F.col("e.pos").alias("pos"), F.col("e.value").alias("v")
+        *[F.col("p." + k).alias(k) for k in keys], F.col("e.pos").alias("pos"), F.col("e.value").alias("v")
     )
 
 
-def record_text(v: Column) -> Column:
-    """A record as JSON text (keys sorted, escapes decoded, as Spark prints a VARIANT)."""
-    return F.to_json(v)
-
-
 def judged_records(resolved: DataFrame) -> DataFrame:
     """Records of good pages with their conformance verdict: ds, page, pos, valid, reason, client,
     purchase_date, product, price."""
@@ -181,6 +176,6 @@ def valid_sales(responses: DataFrame, max_page: int | None = None) -> DataFrame:
 
 __all__ = [
     "RESPONSE_SCHEMA", "request_table", "http_fetcher", "fetch_pages", "latest_responses", "judge_pages",
-    "resolved_pages", "page_failures", "page_records", "record_text", "judged_records", "valid_sales",
+    "resolved_pages", "page_failures", "page_records", "judged_records", "valid_sales",
     "variant_type",
 ]

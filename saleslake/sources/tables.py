@@ -8,10 +8,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from saleslake.schemas import RENTAL_SCHEMAS
+from pyspark.sql import types as T
 
 
 def table_path(folder: str, name: str) -> str:
@@ -26,11 +25,6 @@ def read_table(spark: SparkSession, folder: str, name: str, columns: Iterable[st
     return df
 
 
-def read_tables(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[str, DataFrame]:
-    """A mapping from table name to DataFrame, for the report functions."""
-    return {n: read_table(spark, folder, n) for n in names}
-
-
 def read_with_schema(spark: SparkSession, path: str, ddl: str, fmt: str = "parquet", **options) -> DataFrame:
     """Read a dump with a declared schema instead of inferring one.
 
@@ -44,18 +38,44 @@ def read_with_schema(spark: SparkSession, path: str, ddl: str, fmt: str = "parqu
     return spark.read.format(fmt).schema(ddl).options(**options).load(path)
 
 
+# Dumps write a null as nothing and an empty text as "". The reader gives this mark for the latter, to tell them apart.
+_EMPTY = "\u2063saleslake:empty-text\u2063"
+_CSV = {
+    "header": True, "escape": '"', "multiLine": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS][XXX]",
+}
+
+
 def read_csv_table(spark: SparkSession, path: str, ddl: str | None = None) -> DataFrame:
-    """A CSV dump with a header. With ``ddl`` the declared schema is used and no inference runs;
-    doubled quotes inside quoted fields are read as one quote."""
-    reader = (
-        spark.read.option("header", True).option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-    )
+    """A CSV dump with a header. With ``ddl`` the declared schema is used and no inference runs.
+
+    Doubled quotes inside quoted fields are read as one quote, and quoted fields may hold line breaks, so
+    a file is read by one task; large tables should be dumped as several files. Lists of text are written
+    as the store's database dumps them: ``{"Trailers","Deleted Scenes"}``.
+    """
+    reader = spark.read.options(**_CSV)
     if ddl is None:
-        reader = reader.option("inferSchema", True)
-    else:
-        reader = reader.schema(ddl)
-    return reader.csv(path)
+        return reader.option("inferSchema", True).csv(path)
+    declared = spark.createDataFrame([], ddl).schema
+    flat = T.StructType([T.StructField(f.name, T.StringType() if isinstance(f.dataType, T.ArrayType) else f.dataType) for f in declared])
+    df = reader.option("emptyValue", _EMPTY).schema(flat).csv(path)
+    columns = []
+    for f in declared:
+        c = F.col(f.name)
+        if isinstance(f.dataType, T.ArrayType):
+            c = _listed(c).cast(f.dataType)
+        elif isinstance(f.dataType, T.StringType):
+            c = F.when(c == _EMPTY, F.lit("")).otherwise(c)
+        columns.append(c.alias(f.name))
+    return df.select(*columns)
+
+
+def _listed(text: Column) -> Column:
+    """The elements of a list as a database dumps it: quoted with backslash escapes, or bare."""
+    elements = F.regexp_extract_all(F.substr(text, F.lit(2), F.length(text) - 2), F.lit(r'(?s)"(?:[^"\\]|\\.)*+"|[^,]+'), F.lit(0))
+    return F.transform(elements, lambda e: F.when(
+        F.startswith(e, F.lit('"')), F.regexp_replace(F.substr(e, F.lit(2), F.length(e) - 2), r"(?s)\\(.)", "$1")
+    ).when(F.upper(e) != "NULL", e))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -86,17 +106,16 @@ def rebalance(df: DataFrame, *cols: str) -> DataFrame:
 
 
 def write_csv_table(df: DataFrame, path: str) -> None:
-    """Dump a table as CSV with a header, keeping leading and trailing blanks (the writer trims them
-    by default) and doubling quotes inside quoted fields."""
-    (
-        df.write.mode("overwrite").option("header", True).option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
-
-
-def rental_schema(name: str) -> str:
-    return RENTAL_SCHEMAS[name]
+    """Dump a table as CSV that :func:`read_csv_table` reads back unchanged: outer blanks, quotes, line
+    breaks, microseconds, lists, and nulls beside empty text."""
+    def dumped(f: T.StructField) -> Column:
+        if not isinstance(f.dataType, T.ArrayType):
+            return F.col(f.name)
+        quoted = F.transform(f.name, lambda e: F.coalesce(F.concat(F.lit('"'), F.regexp_replace(e.cast("string"), r'(["\\])', r"\\$1"), F.lit('"')), F.lit("NULL")))
+        return F.concat(F.lit("{"), F.array_join(quoted, ","), F.lit("}")).alias(f.name)
+
+    written = {**_CSV, "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"}
+    df.select(*[dumped(f) for f in df.schema]).write.mode("overwrite").options(**written).csv(path)
 
 
 def _split_ddl(ddl: str) -> list[str]:

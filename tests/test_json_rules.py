@@ -85,3 +85,12 @@ def test_conformance_reasons(spark):
             assert row["client"] == json.loads(text)["client"]
         else:
             assert row["client"] is None
+
+
+def test_repeated_keys_keep_their_last_value(spark):
+    # Made-up records for the test.
+    texts = ['[{"a":1,"b":"x","a":"2"},{"a":[1]},"t"]', ' {"a":1,"a":null} ', '[{"a":1,"a":2}] x', '[{"a":1,"a":2}', "{'a':1,'a':2}", '{"a":1,"a":NaN}']
+    assert _values(spark, texts) == ['[{"a":"2","b":"x"},{"a":[1]},"t"]', '{"a":null}', None, None, None, None]
+    content = '{"a":1,"a":2}\n{"a":3}\n'
+    laid = with_layout(spark.createDataFrame([(content,)], "content STRING"))
+    assert [tuple(r) for r in laid.select("layout", F.to_json(F.to_variant_object("records"))).collect()] == [("lines", '[{"a":2},{"a":3}]')]
