@@ -9,7 +9,6 @@ are good but hold no record (or that has no page at all) is cleared.
 
 from __future__ import annotations
 
-import datetime as _dt
 import uuid
 from dataclasses import dataclass
 
