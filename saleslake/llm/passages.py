@@ -5,6 +5,11 @@ values, the node at one position stands for all stretches of text whose smallest
 together they form one compact window. Two near-duplicate passages have the same smallest shingle
 under most functions, so windows are joined on it, and where enough functions agree the shingles of
 both passages are compared.
+
+A window is first compared with the first document that has its smallest shingle. That document may
+only share a phrase, or a passage too different to count. What it leaves unexplained is looked up again
+by finer keys: the smallest shingles of several functions together, and the whole passage. The last one
+is certain to find exact repeats, whatever other documents hold.
 """
 
 from __future__ import annotations
@@ -81,6 +86,37 @@ def compact_windows(hashes: list[np.ndarray], width: int) -> Iterator[tuple[int,
         yield f, doc[at], joined[at], np.maximum(left[at] + 1, at - width + 1) - origin, np.minimum(right[at], at + width) - origin
 
 
+def finer_keys(own: np.ndarray, key: np.ndarray, start: np.ndarray, stop: np.ndarray, width: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Keys, starts and stops for the passages of a document, from its shingles and some of its compact windows.
+
+    A passage of ``width`` shingles lies in one window of each function. It gets a key for every choice of at
+    least ``AGREEING`` functions whose windows are given, and one for all its shingles if every function's is.
+    """
+    lengths = stop - start - width + 1
+    at = np.repeat(start - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+    least = np.zeros((FUNCTIONS, len(own) - width + 1), np.uint64)
+    least[np.repeat(key & (FUNCTIONS - 1), lengths), at] = np.repeat(key.view(np.uint64), lengths)
+    given = least != 0
+    for chosen in range(1 << FUNCTIONS):
+        functions = [f for f in range(FUNCTIONS) if chosen >> f & 1]
+        if len(functions) < AGREEING or not (both := given[functions].all(0)).any():
+            continue
+        mixed = np.zeros(least.shape[1], np.uint64)
+        for f in functions:
+            mixed = (mixed ^ least[f]) * np.uint64(0x9E3779B97F4A7C15)
+            mixed ^= mixed >> np.uint64(29)
+        mixed[~both] = 0
+        borders = np.concatenate(([0], np.flatnonzero(mixed[1:] != mixed[:-1]) + 1, [len(mixed)]))
+        used = both[borders[:-1]]
+        yield mixed[borders[:-1]][used], borders[:-1][used], borders[1:][used] + width - 1
+    if len(at := np.flatnonzero(given.all(0))):
+        # A polynomial over the shingles, modulo 2^64; odd factors have an inverse there.
+        factor = 0xD6E8FEB86659FD93
+        total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(own * np.cumprod(np.full(len(own), factor, np.uint64)))))
+        back = np.cumprod(np.full(len(own), pow(factor, -1, 2**64), np.uint64))
+        yield (total[at + width] - total[at]) * back[at], at, at + width
+
+
 def repeated_spans(matched: np.ndarray, width: int) -> list[tuple[int, int, float]]:
     """Stretches (start, stop, share matched) covered by runs of ``width`` shingles of which enough are matched."""
     matched = np.unique(matched)
@@ -129,15 +165,6 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
         if ids:
             yield from flush(ids, hashes)
 
-    found = scratch.save(texts.mapInArrow(windows, "key long, doc_id long, start int, stop int"), "windows")
-    shared = found.groupBy("key").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last")).where("source < last").drop("last")
-    # One row for each document and source, and one with itself as source for each source.
-    hits = found.join(shared, "key").groupBy("doc_id", "source").agg(
-        F.count_distinct((F.col("key").bitwiseAND(FUNCTIONS - 1))).alias("agreeing"), F.collect_set(F.struct("start", "stop")).alias("stretches")
-    )
-    hits = scratch.save(hits.where(f"agreeing >= {AGREEING} or doc_id = source").drop("agreeing"), "hits")
-    asked = hits.groupBy("doc_id").agg(F.collect_list(F.struct("source", "stretches")).alias("asked"))
-
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc_id, text, asked in zip(batch.column("doc_id").to_pylist(), batch.column("text"), batch.column("asked")):
@@ -166,10 +193,53 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
             if rows:
                 yield pa.record_batch([pa.array(c) for c in zip(*rows)], ["doc_id", "source_doc_id", "start_word", "end_word", "similarity"])
 
-    spelled = scratch.save(texts.join(asked, "doc_id").mapInArrow(spell, "source long, shingle long, doc_id long, at int"), "shingles")
-    originals = spelled.where("doc_id = source").select("source", "shingle").distinct()
-    matches = spelled.where("doc_id != source").join(originals, ["source", "shingle"]).groupBy("doc_id", "source").agg(F.collect_list("at").alias("at"))
-    return matches.mapInArrow(verify, "doc_id long, source_doc_id long, start_word long, end_word long, similarity double")
+    def refine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, text, given in zip(batch.column("doc_id").to_pylist(), batch.column("text"), batch.column("given")):
+                own = shingles(text.as_py())
+                columns = [given.values.field(i).to_numpy() for i in range(3)]
+                # Of rows that share an id, each has its own windows.
+                fits = columns[2] <= len(own)
+                if not fits.any():
+                    continue
+                for key, start, stop in finer_keys(own, *(c[fits] for c in columns), width):
+                    arrays = [key.view(np.int64), np.full(len(key), doc_id), start.astype(np.int32), stop.astype(np.int32)]
+                    yield pa.record_batch([pa.array(c) for c in arrays], ["key", "doc_id", "start", "stop"])
+
+    def first_holders(keyed: DataFrame) -> DataFrame:
+        """Each key that several documents have, with the first of them."""
+        return keyed.groupBy("key").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last")).where("source < last").drop("last")
+
+    def compared(hits: DataFrame, name: str) -> DataFrame:
+        """The repeated passages among stretches of documents and their sources."""
+        asked = hits.groupBy("doc_id").agg(F.collect_list(F.struct("source", "stretches")).alias("asked"))
+        spelled = scratch.save(texts.join(asked, "doc_id").mapInArrow(spell, "source long, shingle long, doc_id long, at int"), f"{name}-shingles")
+        originals = spelled.where("doc_id = source").select("source", "shingle").distinct()
+        matches = spelled.where("doc_id != source").join(originals, ["source", "shingle"]).groupBy("doc_id", "source").agg(F.collect_list("at").alias("at"))
+        spans = matches.mapInArrow(verify, "doc_id long, source_doc_id long, start_word long, end_word long, similarity double")
+        spans = scratch.save(spans, f"{name}-spans")
+        scratch.drop(f"{name}-shingles")
+        return spans
+
+    found = scratch.save(texts.mapInArrow(windows, "key long, doc_id long, start int, stop int"), "windows")
+    shared = scratch.save(found.join(first_holders(found), "key"), "shared")
+    scratch.drop("windows")
+    # One row for each document and source, and one with itself as source for each source.
+    stretches = F.collect_set(F.struct("start", "stop")).alias("stretches")
+    hits = shared.groupBy("doc_id", "source").agg(F.count_distinct((F.col("key").bitwiseAND(FUNCTIONS - 1))).alias("agreeing"), stretches)
+    hits = scratch.save(hits.where(f"agreeing >= {AGREEING} or doc_id = source").drop("agreeing"), "hits")
+    spans = compared(hits, "first")
+
+    known = spans.select(F.col("doc_id").alias("known_id"), "start_word", "end_word")
+    explained = (F.col("doc_id") == F.col("known_id")) & (F.col("start") >= F.col("start_word")) & (F.col("stop") + SHINGLE_WORDS - 1 <= F.col("end_word"))
+    unexplained = shared.where("doc_id != source").join(known, explained, "left_anti").select("key").distinct()
+    given = shared.join(unexplained, "key").groupBy("doc_id").agg(F.collect_list(F.struct("key", "start", "stop")).alias("given"))
+    given = given.where(f"size(array_distinct(transform(given, w -> w.key & {FUNCTIONS - 1}))) >= {AGREEING}")
+    finer = scratch.save(texts.join(given, "doc_id").mapInArrow(refine, "key long, doc_id long, start int, stop int"), "finer")
+    hits = scratch.save(finer.join(first_holders(finer), "key").groupBy("doc_id", "source").agg(stretches), "finer-hits")
+    more = compared(hits, "second")
+    within = (F.col("doc_id") == F.col("known_id")) & (more.start_word >= known.start_word) & (more.end_word <= known.end_word)
+    return spans.union(more.join(known, within, "left_anti"))
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:

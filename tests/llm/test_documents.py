@@ -135,6 +135,19 @@ def test_repeated_passages_are_found_and_cut(docs):
     assert all(left[i]["text"] == TEXTS[i] and left[i]["spans"] == "own" for i in TEXTS if i > 3 and i != 8)
 
 
+def test_exact_repeats_are_found_beside_an_earlier_variant(spark):
+    # Made-up texts: of each three, the first has the passage with two words changed, the others have it exactly.
+    rows = []
+    for i in range(0, 120, 3):
+        passage = sentence(1000 + i, 50).split()
+        variant = [*passage[:15], "changed", *passage[16:32], "changed", *passage[33:]]
+        for k, own in enumerate((variant, passage, passage)):
+            rows.append((i + k, f"{sentence(2000 + i + k, 40)} {' '.join(own)} {sentence(3000 + i + k, 40)}"))
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    exact = {(r["doc_id"], r["source_doc_id"]) for r in found if r["start_word"] <= 40 and r["end_word"] >= 90}
+    assert exact >= {(i + 2, i + 1) for i in range(0, 120, 3)}
+
+
 def test_personal_data_spans_and_masking(docs):
     found = by_id(privacy.personal_data(docs))
     text = TEXTS[6]
