@@ -3,7 +3,7 @@
 Addresses and numbers are found by their form. They are the protected entities; a word can betray one
 of them too, if the corpus shows that it hardly occurs without it. How much a word discloses is
 measured as the share of an entity's information content that their mutual information covers, from
-counts over all documents. Words above the threshold are taken out of the documents with that entity.
+counts over all different texts. Words above the threshold are taken out of the documents with that entity.
 
 Everything is a Spark SQL expression.
 """
@@ -18,7 +18,7 @@ from saleslake.llm.storage import Scratch, folded, unfolded
 KINDS = ("email", "ip", "card", "phone", "term")
 #: Share of an entity's information content that a word may disclose.
 DISCLOSURE = 0.8
-#: Different surroundings in which a word must stand with an entity for their counts to mean anything.
+#: Different texts in which a word must stand with an entity for their counts to mean anything.
 SUPPORT = 3
 SPAN = "struct<start: int, kind: int, stop: int, value: string>"
 TERM = r"[\p{L}\p{N}]{4,}"
@@ -68,18 +68,17 @@ def repr_sql(pattern: str) -> str:
 def telling_terms(found: DataFrame, docs: DataFrame, scratch: Scratch) -> DataFrame:
     """Pairs of an entity and a term that discloses it: value, term.
 
-    Copies of a passage count once, so an entity's neighbours in copied text don't pass for a pattern.
+    All counts are of different texts, so copies of a document don't pass for a pattern.
     """
-    around = F.expr("concat(substring(text, greatest(x.start - 30, 0) + 1, least(x.start, 30)), '|', substring(text, x.stop + 1, 30))")
-    seen = found.select("doc_id", "text", F.explode("spans").alias("x")).select("doc_id", F.col("x.value").alias("value"), F.xxhash64(around).alias("around"))
-    places = seen.groupBy("value", "around").agg(F.min("doc_id").alias("doc_id"))
-    often = places.groupBy("value").agg(F.count_distinct("doc_id").alias("n_value")).where(f"n_value >= {SUPPORT}")
-    often = scratch.save(places.join(often, "value").select("value", "n_value", "doc_id").distinct(), "entities")
+    own = F.xxhash64("text").alias("own_text")
+    places = found.select(own, F.explode("spans.value").alias("value")).distinct()
+    often = places.groupBy("value").agg(F.count("*").alias("n_value")).where(f"n_value >= {SUPPORT}")
+    often = scratch.save(places.join(often, "value"), "entities")
     terms = F.explode(F.array_distinct(F.expr(f"regexp_extract_all(lower(text), r'{TERM}', 0)"))).alias("term")
-    together = found.select("doc_id", "text").join(often, "doc_id").select("value", "n_value", terms)
+    together = found.select(own, "text").dropDuplicates(["own_text"]).join(often, "own_text").select("value", "n_value", terms)
     together = scratch.save(together.groupBy("value", "n_value", "term").agg(F.count("*").alias("n_both")).where(f"n_both >= {SUPPORT}"), "together")
-    n_docs = docs.count()
-    alone = docs.select(terms).groupBy("term").agg(F.count("*").alias("n_term"))
+    n_docs = docs.select(own).distinct().count()
+    alone = docs.select(own, "text").dropDuplicates(["own_text"]).select(terms).groupBy("term").agg(F.count("*").alias("n_term"))
     known = together.join(alone, "term")
     disclosed = 1 - F.log(F.col("n_term") / F.col("n_both")) / F.log((F.lit(n_docs) + 1) / F.col("n_value"))
     return known.where(disclosed >= DISCLOSURE).select("value", "term")

@@ -169,6 +169,16 @@ def test_a_name_that_stands_only_with_an_entity_is_masked(spark):
     assert all(masked[i]["text"] == t for i, t in rows[5:])
 
 
+def test_names_in_a_signature_and_in_copied_documents_are_masked(spark):
+    # Made-up people and addresses: one signature under different texts, and three texts with many copies.
+    rows = [(i, f"{sentence(i, 30)} Yours sincerely from all of us, Zebulon ann@example.com, office of the second floor, room nine {sentence(i + 50, 9)}") for i in range(5)]
+    rows += [(100 + i, f"{sentence(500 + i % 3, 20)} Quillon {sentence(600 + i % 3, 9)} bob@example.com {sentence(700 + i % 3, 20)}") for i in range(300)]
+    rows += [(i, sentence(i, 30)) for i in range(1000, 1400)]
+    masked = by_id(privacy.without_personal_data(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert all("Zebulon" not in masked[i]["text"] for i in range(5))
+    assert all("Quillon" not in masked[i]["text"] for i in range(100, 400))
+
+
 def test_likeness_of_versions(docs):
     once = docs.dropDuplicates(["doc_id"])
     found = by_id(sketches.compare_versions(once))
