@@ -3,16 +3,23 @@
 from __future__ import annotations
 
 import os
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saleslake.llm import embeddings, licenses, passages, privacy, simhash, sketches, toxicity
+from saleslake.llm import embeddings, hard_negatives, lexical, licenses, mixing, passages, privacy, simhash, sketches, toxicity
 from saleslake.llm.packing import pack
+from saleslake.llm.storage import Scratch
 from saleslake.llm.token_counts import count_tokens
 from saleslake.llm.word_table import encode_and_decode
 
 
+def reference_sql(name: str) -> str:
+    """SQL that states what a function of this module returns, where SQL can."""
+    return (resources.files("saleslake.llm") / "sql" / f"{name}.sql").read_text()
+
+
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
@@ -77,3 +84,21 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     base = F.filter("spans", lambda x: x["kind"] < len(privacy.PATTERNS))
     digest = found.withColumn("base", base).select("doc_id", *counts, F.sha2(privacy.listed("base"), 256).alias("base_sha256"), privacy.listed("spans").alias("spans"))
     return digest
+
+
+def hard_negative_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for each positive example of every hundredth embedding; every seventh label is moved on by one first."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine(vectors.withColumn("label", moved), F.col("vec_id") % 100 == 0)
+
+
+def best_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by words."""
+    index = Scratch(spark, "index").save(lexical.build_index(_documents(spark, folder)), "segments")
+    return lexical.search(index, spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document a mix takes whose sources weigh 3, 1 and 2 in turn and which is half as large again as the corpus."""
+    return mixing.mix(_documents(spark, folder), weights=(3, 1, 2), share=1.5, copies=2)
