@@ -21,6 +21,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Texts up to this size always fit in a parsed value. Larger arrays are cut between elements and parsed in pieces.
+PARSED_BYTES = 100_000_000
+PIECE_ELEMENTS = 1000
+_NESTING = 16
+
 _MARK = "⁣saleslake:end-of-text⁣"
 
 
@@ -106,6 +111,41 @@ def blank(text: Column) -> Column:
     return text.rlike(r"^\s*$")
 
 
+def _piece_pattern() -> str:
+    """Matches the next elements of an array, ``PIECE_ELEMENTS`` at most, each with the comma after it.
+
+    The first match has the opening bracket as well and the last one the closing bracket. Brackets inside
+    elements are followed down to ``_NESTING`` levels. The pattern is possessive, so one pass over the text
+    finds all borders, and nothing is kept for going back.
+    """
+    string = r'"(?:[^"\\]++|\\.)*+"'
+    nested = rf'[\[{{](?:[^\[\]{{}}"]++|{string})*+[\]}}]'
+    for _ in range(_NESTING - 1):
+        nested = rf'[\[{{](?:[^\[\]{{}}"]++|{string}|{nested})*+[\]}}]'
+    end = r"\][ \t\r\n]*+\z"
+    element = rf'(?:[^\[\]{{}}",]++|{string}|{nested})*+(?:,|(?={end}))'
+    return rf"(?s)(?:\A[ \t\r\n]*+\[)?(?:{element}){{1,{PIECE_ELEMENTS}}}+(?:{end})?"
+
+
+def in_pieces(df: DataFrame, content: str = "content") -> DataFrame:
+    """``df`` with texts above ``PARSED_BYTES`` that are one JSON array cut into several rows, each a smaller array.
+
+    ``piece`` numbers them from 0; every piece but the last has ``PIECE_ELEMENTS`` elements. It is null for
+    texts left whole: small ones, other layouts, and arrays whose elements can't be told apart, because
+    brackets lie too deep or don't match. Small texts are not searched.
+    """
+    c = F.col(content)
+    found = F.regexp_extract_all(c, F.lit(_piece_pattern()), F.lit(0))
+    s = df.withColumn("__found", F.when((F.octet_length(c) > PARSED_BYTES) & c.rlike(r"\A[ \t\r\n]*+\["), found))
+    whole = F.aggregate("__found", F.lit(0).cast("long"), lambda n, p: n + F.octet_length(p)) == F.octet_length(c)
+    s = s.withColumn("__cut", F.coalesce(whole, F.lit(False)))
+    s = s.select(*[x for x in df.columns if x != content], "__cut", F.posexplode(F.when(F.col("__cut"), F.col("__found")).otherwise(F.array(c))).alias("piece", content))
+    # A piece that starts without an element, or ends so, stays as it is and is no valid JSON.
+    opened = F.when(F.col("piece") == 0, c).when(F.left(F.ltrim(c), F.lit(1)).isin(",", "]"), c).otherwise(F.concat(F.lit("["), c))
+    closed = F.when(F.endswith(opened, F.lit(",")), F.concat(F.left(opened, F.length(opened) - 1), F.lit("]"))).otherwise(opened)
+    return s.withColumn(content, F.when(F.col("__cut"), closed).otherwise(c)).withColumn("piece", F.when(F.col("__cut"), F.col("piece"))).drop("__cut")
+
+
 def with_layout(df: DataFrame, content: str = "content") -> DataFrame:
     """``df`` plus ``layout`` and ``records`` (ARRAY<VARIANT>) of each file's text.
 

@@ -241,11 +241,11 @@ def product_price_stats(spark, folder):
 
 
 def latest_page_responses(spark, folder):
-    return S.latest_page_responses(api.resolved_pages(_pages(spark, folder)))
+    return S.latest_page_responses(api.page_verdicts(_pages(spark, folder)))
 
 
 def page_health_by_day(spark, folder):
-    return S.page_health_by_day(api.resolved_pages(_pages(spark, folder)))
+    return S.page_health_by_day(api.page_verdicts(_pages(spark, folder)))
 
 
 def client_spend_by_week(spark, folder):
@@ -261,7 +261,7 @@ def page_refetch_corrections(spark, folder, max_page: int | None = None):
 
 
 def api_page_failures(spark, folder, max_page: int | None = None):
-    return api.page_failures(api.resolved_pages(_pages(spark, folder), max_page))
+    return api.page_failures(api.page_verdicts(_pages(spark, folder), max_page))
 
 
 # ---- raw zone ----------------------------------------------------------------------------------

@@ -22,7 +22,7 @@ from saleslake.functions.paths import base_name, staged_file_name
 from saleslake.plans.layout import Zones
 from saleslake.schemas import SALES_FIELDS
 from saleslake.sources.avro import clear_partition, read_sales_avro, write_sales_avro
-from saleslake.sources.rawzone import file_records, with_layout
+from saleslake.sources.rawzone import file_audit, file_records, with_layout
 from saleslake.sources.tables import rebalance
 
 
@@ -55,11 +55,7 @@ def raw_to_staging(spark: SparkSession, raw_files: DataFrame, zones: Zones,
     if days is not None:
         files = files.where(F.col("ds").isin([str(d) for d in days]))
     laid = with_layout(files).persist(StorageLevel.MEMORY_AND_DISK)
-    audit = laid.select(
-        "ds", "file_path", "layout",
-        F.when(F.col("layout") != "unreadable", F.size("records")).cast("bigint").alias("records"),
-        staged_file_name(F.col("file_path")).alias("staged_name"),
-    )
+    audit = file_audit(laid).select("ds", "file_path", "layout", "records", staged_file_name(F.col("file_path")).alias("staged_name"))
     recs = file_records(laid).select(
         "ds", "file_path", F.col("pos").cast("int").alias("pos"), F.to_json("v").alias("record"), "v"
     )

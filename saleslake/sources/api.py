@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saleslake.functions.conform import with_conformance
+from saleslake.functions import jsonparse
 from saleslake.functions.jsonparse import array_elements, is_json_array, variant_type, with_json_value
-from saleslake.sources.tables import shuffle_partitions
+from saleslake.sources.tables import shuffle_partitions, spread
 
 RESPONSE_SCHEMA = "ds DATE, page INT, status INT, body STRING, fetched_at TIMESTAMP"
 
@@ -114,11 +115,14 @@ def latest_responses(responses: DataFrame, max_page: int | None = None) -> DataF
 
 def judge_pages(latest: DataFrame) -> DataFrame:
     """``latest`` plus good, reason and value (the parsed body). ``reason`` is null for a good page,
-    else 'no_response', 'http_error', 'invalid_json' or 'not_array'."""
+    else 'no_response', 'http_error', 'invalid_json' or 'not_array'. A body that can't be parsed for its size
+    may be a good page, so the run fails and names the page."""
     j = with_json_value(latest, "body", "value")
+    page = F.concat_ws(" ", F.lit("too large to parse: page"), F.col("page").cast("string"), F.lit("of"), F.col("ds").cast("string"))
     reason = (
         F.when(F.col("status").isNull(), F.lit("no_response"))
         .when(F.col("status") != 200, F.lit("http_error"))
+        .when(F.col("value").isNull() & (F.octet_length("body") > jsonparse.PARSED_BYTES), F.raise_error(page))
         .when(F.col("value").isNull(), F.lit("invalid_json"))
         .when(~is_json_array(F.col("value")), F.lit("not_array"))
     )
@@ -136,6 +140,21 @@ def resolved_pages(responses: DataFrame, max_page: int | None = None) -> DataFra
     )
 
 
+def page_verdicts(responses: DataFrame, max_page: int | None = None) -> DataFrame:
+    """What :func:`resolved_pages` returns but for the parsed bodies, which stay where they are read.
+
+    Every response is judged before the latest one of its page is chosen, so only verdicts are shuffled.
+    That parses a few superseded bodies as well; use it where no record is needed.
+    """
+    judged = judge_pages(spread(limit_pages(responses, max_page)))
+    records = F.when(F.col("good"), F.size(array_elements(F.col("value"))).cast("bigint"))
+    verdict = F.struct("status", "fetched_at", "good", "reason", records.alias("records")).alias("verdict")
+    latest = judged.select("ds", "page", "fetched_at", verdict).groupBy("ds", "page").agg(
+        F.max_by("verdict", "fetched_at").alias("latest"), F.count_distinct("fetched_at").alias("attempts")
+    )
+    return latest.select("ds", "page", "latest.status", "latest.fetched_at", "attempts", "latest.good", "latest.reason", "latest.records")
+
+
 def page_failures(resolved: DataFrame) -> DataFrame:
     """Pages whose latest response failed: ds, page, status, reason."""
     return resolved.where(~F.col("good")).select("ds", "page", "status", "reason")
@@ -176,6 +195,6 @@ def valid_sales(responses: DataFrame, max_page: int | None = None) -> DataFrame:
 
 __all__ = [
     "RESPONSE_SCHEMA", "request_table", "http_fetcher", "fetch_pages", "latest_responses", "judge_pages",
-    "resolved_pages", "page_failures", "page_records", "judged_records", "valid_sales",
+    "resolved_pages", "page_verdicts", "page_failures", "page_records", "judged_records", "valid_sales",
     "variant_type",
 ]

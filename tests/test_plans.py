@@ -1,6 +1,10 @@
 """The physical plans have the shape the operators are designed for."""
 
+import pytest
+
 from saleslake import jobs
+from saleslake.functions import jsonparse
+from saleslake.sources import api
 from tests.conftest import data
 
 
@@ -44,3 +48,18 @@ def test_json_is_not_parsed_again_in_a_filter(spark):
 def test_page_parsing_has_one_exchange_before_it(spark):
     plan = _plan(jobs.sales_daily_totals(spark, data("sf0.001")))
     assert plan.count("REPARTITION_BY_NUM") == 1
+
+
+def test_bodies_are_not_shuffled_to_judge_pages(spark):
+    for q in (jobs.latest_page_responses, jobs.page_health_by_day, jobs.api_page_failures):
+        plan = q(spark, data("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+        # The tree is printed from the result down: bodies are parsed below the choice of the latest response.
+        assert plan.index("parseJson") > plan.rindex("Aggregate"), q.__name__
+
+
+def test_a_body_too_large_to_parse_is_not_called_bad_json(spark, monkeypatch):
+    monkeypatch.setattr(jsonparse, "PARSED_BYTES", 10)
+    pages = spark.createDataFrame([("2023-01-02", 3, 200, '[{"a": 1}, {"a": ]', "2023-01-03")], "ds string, page int, status int, body string, fetched_at string")
+    for judged in (api.page_failures(api.page_verdicts(pages)), api.resolved_pages(pages).select("good")):
+        with pytest.raises(Exception, match="too large to parse: page 3 of 2023-01-02"):
+            judged.collect()

@@ -7,6 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from saleslake import jobs
+from saleslake.functions import jsonparse
+from saleslake.sources import rawzone
 from tests.conftest import data
 
 
@@ -60,3 +62,63 @@ def test_hidden_json_files_are_refused_by_name(spark, scratch):
     os.rename(f"{scratch}/2023-01-01/a.json", f"{scratch}/2023-01-01/_late.json")
     with pytest.raises(ValueError, match="_late.json"):
         read_raw_zone(spark, scratch)
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_large_files_are_read_in_pieces(spark, monkeypatch, dataset):
+    files = spark.read.parquet(f"{data(dataset)}/raw_files.parquet")
+    expected = {(r.file_path, r.pos): json.loads(r.record) for r in rawzone.json_array_scan(files).collect()}
+    layouts = {tuple(r) for r in rawzone.file_row_counts(files).collect()}
+    monkeypatch.setattr(jsonparse, "PARSED_BYTES", 4000)  # most files are larger, no record is
+    monkeypatch.setattr(jsonparse, "PIECE_ELEMENTS", 7)
+    got = {(r.file_path, r.pos): json.loads(r.record) for r in rawzone.json_array_scan(files).collect()}
+    assert got == expected and {tuple(r) for r in rawzone.file_row_counts(files).collect()} == layouts
+
+
+# Made-up records; the first text value imitates a border between records.
+RECORD = '{"client": "a\\\\\\"},{[", "tags": [1, {"x": [[]]}], "price": 1}'
+
+
+@pytest.mark.parametrize(
+    "content, records",
+    [
+        (f"[{RECORD}]", 1),
+        (f" \n[ {RECORD} , {RECORD},[{RECORD}],\n1 ,\"],\", null ]\n", 6),
+        (f"[{','.join([RECORD] * 9)}]", 9),
+        (f"[{','.join([RECORD] * 9)},]", None),
+        (f"[{','.join([RECORD] * 3)},,{RECORD}]", None),
+        (f"[{','.join([RECORD] * 3)}, ]", None),
+        (f"[1,2,3,{RECORD}{RECORD}]", None),
+        (f"[{RECORD},{RECORD}", None),
+        (f"{RECORD}\n\n{RECORD}\n[1]\n", 3),
+        ("[1]\n[2]\n[3, 4]", 3),
+        ('[{"a": 1, "a": 2}, {"a": 3}]', 2),
+    ],
+)
+def test_borders_of_elements(spark, monkeypatch, content, records):
+    files = spark.createDataFrame([("f", None, content)], "file_path string, ds date, content string")
+    monkeypatch.setattr(jsonparse, "PIECE_ELEMENTS", 3)
+    plain = [json.loads(r.record) for r in rawzone.json_array_scan(files).orderBy("pos").collect()]
+    # Pieces may still hold three records.
+    monkeypatch.setattr(jsonparse, "PARSED_BYTES", len(content.encode()) - 1)
+    assert [r.records for r in rawzone.file_row_counts(files).collect()] == [records] and len(plain) == (records or 0)
+    if records is None and content.endswith("]"):
+        with pytest.raises(Exception, match="(broken record in a|too) large"):
+            rawzone.json_array_scan(files).collect()
+    else:
+        assert [json.loads(r.record) for r in rawzone.json_array_scan(files).orderBy("pos").collect()] == plain
+
+
+@pytest.mark.parametrize("content", ['{"all": [1, 2, 3, 4, 5,]}', "[" * 40 + "x" + "]" * 40, '{"a": 1}\n{"b": "a long line", }\n'])
+def test_files_too_large_to_judge_fail_by_name(spark, monkeypatch, content):
+    monkeypatch.setattr(jsonparse, "PARSED_BYTES", 20)
+    files = spark.createDataFrame([("big.json", None, content)], "file_path string, ds date, content string")
+    for result in (rawzone.json_array_scan(files).select("pos"), rawzone.conform_sales(files).select("file_path"), rawzone.file_row_counts(files)):
+        with pytest.raises(Exception, match="too large to parse.*big.json"):
+            result.collect()
+
+
+def test_a_large_array_cut_off_is_unreadable(spark, monkeypatch):
+    monkeypatch.setattr(jsonparse, "PARSED_BYTES", 20)
+    files = spark.createDataFrame([("cut.json", None, '[{"a": 1}, {"a": 2}, {"a" ')], "file_path string, ds date, content string")
+    assert [r.layout for r in rawzone.file_row_counts(files).collect()] == ["unreadable"] and rawzone.json_array_scan(files).count() == 0
