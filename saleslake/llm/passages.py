@@ -64,6 +64,18 @@ def nearest_smaller(values: np.ndarray, or_equal: bool) -> np.ndarray:
     return before
 
 
+def window_minima(values: np.ndarray, width: int) -> np.ndarray:
+    """Positions that hold the least value of some stretch ``width`` long."""
+    def spread(x: np.ndarray, best: np.ufunc) -> np.ndarray:
+        size = 1
+        while 2 * size <= width:
+            x, size = best(x[:-size], x[size:]), 2 * size
+        return best(x[: len(x) - width + size], x[width - size :])
+
+    edge = np.zeros(width - 1, values.dtype)
+    return np.flatnonzero(spread(spread(np.concatenate((edge, values, edge)), np.minimum), np.maximum) == values)
+
+
 def compact_windows(hashes: list[np.ndarray], width: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """For every function: document number, shingle hash, start and stop of each window at least ``width`` shingles long.
 
@@ -79,15 +91,18 @@ def compact_windows(hashes: list[np.ndarray], width: int) -> Iterator[tuple[int,
     for f in range(FUNCTIONS):
         mixed = (joined ^ np.uint64(f * 0x632BE59BD9B4E019 % 2**64)) * np.uint64(0xD6E8FEB86659FD93)
         values = np.where(inside, (mixed >> np.uint64(33)).astype(np.int64) + 1, 0)
-        left = nearest_smaller(values, or_equal=True)
-        right = len(values) - 1 - nearest_smaller(values[::-1], or_equal=False)[::-1]
-        at = np.flatnonzero(inside & (right - left > width))
+        # Only these can have a window that wide, and so can the smaller values next to them: the tree needs no others.
+        node = window_minima(values, width)
+        left = node[nearest_smaller(values[node], or_equal=True)]
+        right = node[len(node) - 1 - nearest_smaller(values[node][::-1], or_equal=False)[::-1]]
+        wide = inside[node] & (right - left > width)
+        at, left, right = node[wide], left[wide], right[wide]
         origin = starts[doc[at]] + 1
-        yield f, doc[at], joined[at], np.maximum(left[at] + 1, at - width + 1) - origin, np.minimum(right[at], at + width) - origin
+        yield f, doc[at], joined[at], np.maximum(left + 1, at - width + 1) - origin, np.minimum(right, at + width) - origin
 
 
 def finer_keys(own: np.ndarray, key: np.ndarray, start: np.ndarray, stop: np.ndarray, width: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Keys, starts and stops for the passages of a document, from its shingles and some of its compact windows.
+    """Keys, starts and stops for the passages of documents, from their shingles, one after the other, and some of their compact windows.
 
     A passage of ``width`` shingles lies in one window of each function. It gets a key for every choice of at
     least ``AGREEING`` functions whose windows are given, and one for all its shingles if every function's is.
@@ -166,45 +181,71 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
             yield from flush(ids, hashes)
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The shingles of each document inside the stretches asked for, and where they stand."""
         for batch in batches:
+            ids, sources, parts, places = [], [], [], []
             for doc_id, text, asked in zip(batch.column("doc_id").to_pylist(), batch.column("text"), batch.column("asked")):
                 own = shingles(text.as_py()).view(np.int64)
-                for hit in asked.as_py():
-                    inside = np.zeros(len(own) + 1, np.int64)
-                    for s in hit["stretches"]:
-                        inside[s["start"]] += 1
-                        inside[min(s["stop"], len(own))] -= 1
+                hits = asked.values
+                borders, spans = hits.field("stretches").offsets.to_numpy(), hits.field("stretches").values
+                starts, stops = spans.field("start").to_numpy(), np.minimum(spans.field("stop").to_numpy(), len(own))
+                for source, a, b in zip(hits.field("source").to_pylist(), borders[:-1], borders[1:]):
+                    real = starts[a:b] < len(own)
+                    inside = np.bincount(starts[a:b][real], minlength=len(own) + 1) - np.bincount(stops[a:b][real], minlength=len(own) + 1)
                     at = np.flatnonzero(np.cumsum(inside[:-1]) > 0)
-                    if hit["source"] == doc_id:
-                        at = at[np.unique(own[at], return_index=True)[1]]
-                    n = len(at)
-                    yield pa.record_batch(
-                        [pa.array(np.full(n, hit["source"])), pa.array(own[at]), pa.array(np.full(n, doc_id)), pa.array(at.astype(np.int32))],
-                        ["source", "shingle", "doc_id", "at"],
-                    )
+                    ids.append(doc_id)
+                    sources.append(source)
+                    parts.append(own[at])
+                    places.append(at.astype(np.int32))
+            if ids:
+                offsets = pa.array(np.concatenate(([0], np.cumsum([len(x) for x in parts]))).astype(np.int32))
+                lists = [pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(x))) for x in (parts, places)]
+                yield pa.record_batch([pa.array(sources), pa.array(ids), *lists], ["source", "doc_id", "shingles", "places"])
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The repeated passages of each document, its shingles looked up among those of its source."""
+        last, held = None, np.zeros(0, np.int64)
         for batch in batches:
-            rows = [
-                (doc_id, source, start, stop + SHINGLE_WORDS - 1, share)
-                for doc_id, source, at in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2))
-                for start, stop, share in repeated_spans(at.values.to_numpy(), width)
-            ]
+            rows = []
+            for source, doc_id, own, at, original in zip(batch.column("source").to_pylist(), batch.column("doc_id").to_pylist(), *(batch.column(c) for c in ("shingles", "places", "original"))):
+                if source != last:
+                    last, held = source, np.unique(original.values.flatten().to_numpy())
+                own = own.values.to_numpy()
+                if not len(held) or not len(own):
+                    continue
+                matched = at.values.to_numpy()[held[np.minimum(np.searchsorted(held, own), len(held) - 1)] == own]
+                if len(matched):
+                    rows.extend((doc_id, source, start, stop + SHINGLE_WORDS - 1, share) for start, stop, share in repeated_spans(matched, width))
             if rows:
                 yield pa.record_batch([pa.array(c) for c in zip(*rows)], ["doc_id", "source_doc_id", "start_word", "end_word", "similarity"])
 
     def refine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def flush(ids: list[int], hashes: list[np.ndarray], given: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+            begins = np.cumsum([0, *map(len, hashes)])
+            key, start, stop = np.concatenate(given, axis=1)
+            moved = np.repeat(begins[:-1], [g.shape[1] for g in given])
+            for key, start, stop in finer_keys(np.concatenate(hashes), key, start + moved, stop + moved, width):
+                doc = np.searchsorted(begins, start, side="right") - 1
+                arrays = [key.view(np.int64), np.array(ids)[doc], (start - begins[doc]).astype(np.int32), (stop - begins[doc]).astype(np.int32)]
+                yield pa.record_batch([pa.array(c) for c in arrays], ["key", "doc_id", "start", "stop"])
+
+        ids, hashes, windows, held = [], [], [], 0
         for batch in batches:
             for doc_id, text, given in zip(batch.column("doc_id").to_pylist(), batch.column("text"), batch.column("given")):
                 own = shingles(text.as_py())
-                columns = [given.values.field(i).to_numpy() for i in range(3)]
+                columns = np.stack([given.values.field(i).to_numpy().astype(np.int64) for i in range(3)])
                 # Of rows that share an id, each has its own windows.
-                fits = columns[2] <= len(own)
-                if not fits.any():
-                    continue
-                for key, start, stop in finer_keys(own, *(c[fits] for c in columns), width):
-                    arrays = [key.view(np.int64), np.full(len(key), doc_id), start.astype(np.int32), stop.astype(np.int32)]
-                    yield pa.record_batch([pa.array(c) for c in arrays], ["key", "doc_id", "start", "stop"])
+                columns = columns[:, columns[2] <= len(own)]
+                if columns.shape[1]:
+                    ids.append(doc_id)
+                    hashes.append(own)
+                    windows.append(columns)
+                    held += len(own)
+                if held > BATCH_WORDS:
+                    yield from flush(ids, hashes, windows)
+                    ids, hashes, windows, held = [], [], [], 0
+        if ids:
+            yield from flush(ids, hashes, windows)
 
     def first_holders(keyed: DataFrame) -> DataFrame:
         """Each key that several documents have, with the first of them."""
@@ -213,10 +254,11 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     def compared(hits: DataFrame, name: str) -> DataFrame:
         """The repeated passages among stretches of documents and their sources."""
         asked = hits.groupBy("doc_id").agg(F.collect_list(F.struct("source", "stretches")).alias("asked"))
-        spelled = scratch.save(texts.join(asked, "doc_id").mapInArrow(spell, "source long, shingle long, doc_id long, at int"), f"{name}-shingles")
-        originals = spelled.where("doc_id = source").select("source", "shingle").distinct()
-        matches = spelled.where("doc_id != source").join(originals, ["source", "shingle"]).groupBy("doc_id", "source").agg(F.collect_list("at").alias("at"))
-        spans = matches.mapInArrow(verify, "doc_id long, source_doc_id long, start_word long, end_word long, similarity double")
+        spelled = scratch.save(texts.join(asked, "doc_id").mapInArrow(spell, "source long, doc_id long, shingles array<long>, places array<int>"), f"{name}-shingles")
+        # One row for each source, but where rows share its id. A source with very many documents is split by the join.
+        originals = spelled.where("doc_id = source").groupBy("source").agg(F.collect_list("shingles").alias("original"))
+        pairs = spelled.where("doc_id != source").join(originals, "source").select("source", "doc_id", "shingles", "places", "original")
+        spans = pairs.mapInArrow(verify, "doc_id long, source_doc_id long, start_word long, end_word long, similarity double").distinct()
         spans = scratch.save(spans, f"{name}-spans")
         scratch.drop(f"{name}-shingles")
         return spans
