@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from saleslake.config import work_dir
 
+REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def folded(docs: DataFrame) -> DataFrame:
     """doc_id, text and all other columns as one struct, so their names can't clash with those of a job."""
@@ -34,8 +36,17 @@ class Scratch:
         self.spark, self.root = spark, work_dir(spark, job)
 
     def save(self, df: DataFrame, name: str) -> DataFrame:
-        """Write ``df`` as a table of this run and read it back."""
-        df.write.parquet(f"{self.root}/{name}")
+        """Write ``df`` as a table of this run and read it back.
+
+        What was shuffled for it is removed at once. Otherwise it stays on the executors' disks until the driver
+        happens to collect its garbage, and a job of many steps holds the shuffles of all of them.
+        """
+        before = self.spark.conf.get(REMOVE_SHUFFLES, None)
+        self.spark.conf.set(REMOVE_SHUFFLES, "true")
+        try:
+            df.write.parquet(f"{self.root}/{name}")
+        finally:
+            self.spark.conf.unset(REMOVE_SHUFFLES) if before is None else self.spark.conf.set(REMOVE_SHUFFLES, before)
         return self.spark.read.schema(df.schema).parquet(f"{self.root}/{name}")
 
     def drop(self, name: str) -> None:
