@@ -20,12 +20,15 @@ KINDS = ("email", "ip", "card", "phone", "term")
 DISCLOSURE = 0.8
 #: Different texts in which a word must stand with an entity for their counts to mean anything.
 SUPPORT = 3
+#: Spans put together before they join those of the whole text.
+RUN = 256
 SPAN = "struct<start: int, kind: int, stop: int, value: string>"
-TERM = r"[\p{L}\p{N}]{4,}"
-# Possessive groups match the same text and need no memory for each repetition.
+TERM = r"[\p{L}\p{N}]{2,}"
+# Possessive groups match the same text and need no memory for each repetition. A match starts only where a run of
+# its characters does, or where the last match ended, so a long run is not searched again from each of its characters.
 PATTERNS = {
-    "email": r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)++",
-    "ip": r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+",
+    "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
+    "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"[0-9](?:[\x20-]?[0-9]){11,}+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
@@ -44,13 +47,23 @@ VALID = {
 
 
 def matches(text: str, pattern: str, kind: int) -> str:
-    """SQL for the spans of all matches of a pattern (an SQL string) with their places in characters."""
+    """SQL for the spans of all matches of a pattern (an SQL string) with their places in characters.
+
+    Spans are put together in runs and then moved to the place of their run, since every span added to an
+    array copies it.
+    """
     found, gaps = f"regexp_extract_all({text}, {pattern}, 0)", f"split({text}, {pattern}, -1)"
-    step = (
-        "(s, i) -> named_struct('at', s.at + length(m.gaps[i]) + length(m.found[i]), 'spans', concat(s.spans, array(named_struct("
-        f"'start', s.at + length(m.gaps[i]), 'kind', {kind}, 'stop', s.at + length(m.gaps[i]) + length(m.found[i]), 'value', m.found[i]))))"
+    stop = "s.at + length(m.gaps[i]) + length(m.found[i])"
+    span = f"named_struct('start', s.at + length(m.gaps[i]), 'kind', {kind}, 'stop', {stop}, 'value', m.found[i])"
+    run = (
+        f"aggregate(sequence(r * {RUN}, least(size(m.found), (r + 1) * {RUN}) - 1), named_struct('at', 0, 'spans', cast(array() as array<{SPAN}>)), "
+        f"(s, i) -> named_struct('at', {stop}, 'spans', concat(s.spans, array({span}))))"
+    )
+    moved = "transform(r.spans, x -> named_struct('start', s.at + x.start, 'kind', x.kind, 'stop', s.at + x.stop, 'value', x.value))"
+    placed = (
+        f"aggregate(transform(sequence(0, (size(m.found) - 1) div {RUN}), r -> {run}), named_struct('at', 0, 'runs', cast(array() as array<array<{SPAN}>>)), "
+        f"(s, r) -> named_struct('at', s.at + r.at, 'runs', concat(s.runs, array({moved}))), s -> flatten(s.runs))"
     )
-    placed = f"aggregate(sequence(0, size(m.found) - 1), named_struct('at', 0, 'spans', cast(array() as array<{SPAN}>)), {step}, s -> s.spans)"
     located = f"transform(array(named_struct('found', {found}, 'gaps', {gaps})), m -> {placed})[0]"
     return f"if({text} rlike {pattern}, {located}, cast(array() as array<{SPAN}>))"
 
@@ -85,11 +98,17 @@ def telling_terms(found: DataFrame, docs: DataFrame, scratch: Scratch) -> DataFr
 
 
 def personal_data(docs: DataFrame) -> DataFrame:
-    """Add a column ``spans`` to doc_id, text and the rest: an array of (start, kind, stop, value).
+    """Where personal data stands in every document: doc_id, text and ``spans``, an array of (start, kind, stop, value).
 
-    Places count characters, the end exclusive. ``kind`` is a position in ``KINDS``. Null and empty texts have no spans. Terms are looked up by doc_id,
-    so rows without an id get only what is found by form, and rows that share an id share their terms.
+    Places count characters, the end exclusive. ``kind`` is a position in ``KINDS``. Null and empty texts have no
+    spans. Terms are looked up by doc_id, so rows without an id get only what is found by form, and rows that
+    share an id share their terms. Every row gives a row; other columns are ignored.
     """
+    return _with_spans(folded(docs)).select("doc_id", "text", "spans")
+
+
+def _with_spans(docs: DataFrame) -> DataFrame:
+    """``docs``, whose other columns are folded into one, with the spans of personal data."""
     scratch = Scratch(docs.sparkSession, "privacy")
     texts = docs.select(F.col("doc_id"), F.col("text"))
     formed = texts.withColumn("spans", by_form())
@@ -104,7 +123,7 @@ def personal_data(docs: DataFrame) -> DataFrame:
     placed = placed.select(F.col("doc_id").alias("found_id"), F.xxhash64("text").alias("found_text"), F.expr(f"array_sort(concat(spans, {free}))").alias("spans"))
     placed = placed.groupBy("found_id", "found_text").agg(F.first("spans").alias("spans"))
     same = F.col("doc_id").eqNullSafe(F.col("found_id")) & (F.col("own_text") == F.col("found_text"))
-    joined = docs.drop("spans").withColumn("own_text", F.xxhash64("text")).join(placed, same, "left")
+    joined = docs.withColumn("own_text", F.xxhash64("text")).join(placed, same, "left")
     return joined.drop("found_id", "found_text", "own_text").withColumn("spans", F.coalesce("spans", F.expr(f"cast(array() as array<{SPAN}>)")))
 
 
@@ -122,4 +141,4 @@ def without_personal_data(docs: DataFrame) -> DataFrame:
     names = ", ".join(f"'[{k.upper()}]'" for k in KINDS)
     step = f"if(x.start < s.at, named_struct('at', greatest(s.at, x.stop), 'out', s.out), named_struct('at', x.stop, 'out', concat(s.out, substring(text, s.at + 1, x.start - s.at), array({names})[x.kind])))"
     clean = F.expr(f"if(size(spans) = 0, text, aggregate(spans, named_struct('at', 0, 'out', ''), (s, x) -> {step}, s -> concat(s.out, substring(text, s.at + 1))))")
-    return unfolded(personal_data(folded(docs)), docs, clean)
+    return unfolded(_with_spans(folded(docs)), docs, clean)
