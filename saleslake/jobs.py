@@ -26,6 +26,7 @@ from saleslake.plans import extract as X
 from saleslake.plans import lake as L
 from saleslake.plans import reconcile as RC
 from saleslake.plans import runlog as RL
+from saleslake.plans import snapshots as SN
 from saleslake.plans import staging as ST
 from saleslake.plans.layout import Zones
 from saleslake.sources import api, rawzone
@@ -320,6 +321,12 @@ def lake_publish(spark, folder):
     return L.partition_summary(L.read_lake(spark, zones.lake))
 
 
+def lake_snapshots(spark, folder):
+    """What each monthly snapshot of the sales changed, per run day."""
+    store = SN.SnapshotStore(spark, work_dir(spark, "lake_snapshots"))
+    return SN.publish_by_month(store, _pages(spark, folder), api.valid_sales)
+
+
 def lake_listing(spark, folder):
     zones, st = _stage_raw_files(spark, folder, "lake_listing")
     L.publish(st.records, zones.lake)
