@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saleslake.llm.components import connected_components
-from saleslake.llm.storage import Scratch
+from saleslake.llm.storage import Scratch, folded
 
 MAX_DISTANCE = 4
 #: Bit offset and width of the segments of a fingerprint.
@@ -147,9 +147,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The documents without near duplicates: of each component the document with the smallest doc_id stays.
+    """The documents without near duplicates: exactly one row of each component stays, with all its columns.
 
-    Documents without an id cannot be told apart and all stay.
+    It is the one with the smallest doc_id. Rows are told apart by a key of their own, so of rows that repeat,
+    share an id or have none, one stays as well; a row without an id only stays if no other in its component has one.
     """
-    dropped = near_duplicates(docs.where("doc_id is not null")).where("doc_id != component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti")
+    scratch = Scratch(docs.sparkSession, "one-of-each")
+    rows = scratch.save(folded(docs).withColumn("key", F.monotonically_increasing_id()), "rows")
+    found = near_duplicates(rows.select(F.col("key").alias("doc_id"), "text")).select(F.col("doc_id").alias("key"), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")
+    kept = rows.select("key", "doc_id").join(found, "key").groupBy("component_id").agg(F.min(order)["key"].alias("key"))
+    columns = [F.col(c) if c in ("doc_id", "text") else F.col("others")[c].alias(c) for c in docs.columns]
+    return rows.join(kept, "key", "left_semi").select(*columns)
