@@ -16,22 +16,27 @@ from saleslake.llm.storage import Scratch
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents that a classifier, fitted on the labelled ones, calls toxic go; rows without a text or id are judged like any other."""
     return toxicity.without_toxic(docs, spark.read.parquet(f"{folder}/labels.parquet"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """One row of each group of near copies stays, also where rows repeat, share an id or have none."""
     return simhash.keep_one_of_each(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Passages that an earlier document has as well are cut; all rows stay, those without an id or text as they are."""
     return passages.without_repeats(docs)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Personal data and words that betray it are replaced by their kind; all rows stay, and a null text stays null."""
     return privacy.without_personal_data(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """The pieces of all rows with their places in sequences of 1024 tokens; a null or empty text is one closing token."""
     return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), with_ids=True)
 
 
