@@ -2,7 +2,7 @@
 upserts and hourly rental counts.
 
 Each job keeps its progress in a checkpoint folder, so it can be stopped and restarted at any point.
-Outputs are written by a ``foreachBatch`` writer that overwrites only the partition of its batch id,
-so a batch replayed after a failure replaces its earlier attempt instead of adding to it. Readers
-resolve the current state from those outputs.
+Staged records are written by a ``foreachBatch`` writer that overwrites only the partition of its batch id,
+so a batch replayed after a failure replaces its earlier attempt instead of adding to it. The other jobs
+upsert what a batch changed into a table with one row per key.
 """

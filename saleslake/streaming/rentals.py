@@ -2,8 +2,7 @@
 
 Rows are deduplicated on rental_id with no watermark (a row weeks late still counts, a repeated row
 counts once); the distinct rentals are counted per UTC hour of rental_date in update mode, and each
-micro-batch upserts the hours it changed into a log keyed by batch id. The current count of an hour
-is its row in the latest batch that changed it.
+micro-batch upserts the hours it changed into a table keyed by hour.
 """
 
 from __future__ import annotations
@@ -14,10 +13,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from saleslake.functions.timeutil import utc_hour
 from saleslake.schemas import RENTAL_SCHEMAS
-from saleslake.streaming.batches import batch_writer, latest_per_key
+from saleslake.streaming.keyed import KeyedTable, start_upserts
 
+KEYS = ["rental_hour"]
 
-def start_hourly_counts(spark: SparkSession, incoming: str, log: str, checkpoint: str,
+
+def start_hourly_counts(spark: SparkSession, incoming: str, table: str, checkpoint: str,
                         available_now: bool = True) -> StreamingQuery:
     rows = spark.readStream.schema(RENTAL_SCHEMAS["rental"]).parquet(incoming)
     counts = (
@@ -25,10 +26,8 @@ def start_hourly_counts(spark: SparkSession, incoming: str, log: str, checkpoint
         .groupBy(utc_hour(F.col("rental_date")).alias("rental_hour"))
         .agg(F.count(F.lit(1)).alias("rentals"))
     )
-    w = counts.writeStream.outputMode("update").foreachBatch(batch_writer(log)).option("checkpointLocation", checkpoint)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-    return w.start()
+    return start_upserts(counts, table, KEYS, checkpoint, available_now)
 
 
-def hourly_counts(spark: SparkSession, log: str) -> DataFrame:
-    return latest_per_key(spark.read.parquet(log), ["rental_hour"]).select("rental_hour", "rentals")
+def hourly_counts(spark: SparkSession, table: str) -> DataFrame:
+    return KeyedTable(spark, table, KEYS).read().select("rental_hour", "rentals")

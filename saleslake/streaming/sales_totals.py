@@ -5,7 +5,7 @@ no explode, to its page's contribution: valid records and their price total, cou
 with higher-order functions. A streaming aggregation keeps, per (ds, page), the contribution of the
 response with the latest fetched_at seen so far (state in the checkpoint, no watermark, so a
 re-fetch weeks after the day still replaces the page, and a failed newer response replaces it with
-zero). Each micro-batch upserts the pages it changed into a log keyed by batch id; a day's total is
+zero). Each micro-batch upserts the pages it changed into a table keyed by ds and page; a day's total is
 the sum over its pages' current contributions.
 """
 
@@ -18,7 +18,9 @@ from pyspark.sql.streaming import StreamingQuery
 from saleslake.functions.conform import conform_record
 from saleslake.functions.jsonparse import array_elements, is_json_array, with_json_value
 from saleslake.schemas import SALES_PAGES_SCHEMA
-from saleslake.streaming.batches import batch_writer, latest_per_key
+from saleslake.streaming.keyed import KeyedTable, start_upserts
+
+KEYS = ["ds", "page"]
 
 
 def page_contributions(responses: DataFrame) -> DataFrame:
@@ -38,9 +40,9 @@ def page_contributions(responses: DataFrame) -> DataFrame:
     )
 
 
-def start_sales_totals(spark: SparkSession, incoming: str, log: str, checkpoint: str,
+def start_sales_totals(spark: SparkSession, incoming: str, table: str, checkpoint: str,
                        available_now: bool = True) -> StreamingQuery:
-    """Stream response files (Parquet, sales_pages columns) from ``incoming`` into the page log."""
+    """Stream response files (Parquet, sales_pages columns) from ``incoming`` into the page table."""
     responses = spark.readStream.schema(SALES_PAGES_SCHEMA).parquet(incoming)
     current = (
         page_contributions(responses)
@@ -48,14 +50,12 @@ def start_sales_totals(spark: SparkSession, incoming: str, log: str, checkpoint:
         .agg(F.max_by(F.struct("fetched_at", "sales", "total"), "fetched_at").alias("v"))
         .select("ds", "page", "v.fetched_at", "v.sales", "v.total")
     )
-    w = current.writeStream.outputMode("update").foreachBatch(batch_writer(log)).option("checkpointLocation", checkpoint)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-    return w.start()
+    return start_upserts(current, table, KEYS, checkpoint, available_now)
 
 
-def daily_totals(spark: SparkSession, log: str) -> DataFrame:
+def daily_totals(spark: SparkSession, table: str) -> DataFrame:
     """Current totals per day: ds, sales, price_total, for days with at least one valid record."""
-    pages = latest_per_key(spark.read.parquet(log), ["ds", "page"])
+    pages = KeyedTable(spark, table, KEYS).read()
     return (
         pages.groupBy("ds")
         .agg(F.sum("sales").cast("bigint").alias("sales"), F.sum("total").cast("bigint").alias("price_total"))
