@@ -17,10 +17,12 @@ from saleslake.functions import paths as _paths
 from saleslake.operators import approx as A
 from saleslake.operators import audits as AU
 from saleslake.operators import graph as G
+from saleslake.operators import load_checks as LC
 from saleslake.operators import models as M
 from saleslake.operators import rental as R
 from saleslake.operators import reports as Q
 from saleslake.operators import sales as S
+from saleslake.operators import stockouts as SO
 from saleslake.plans import daily as D
 from saleslake.plans import extract as X
 from saleslake.plans import lake as L
@@ -121,6 +123,10 @@ def double_rented_copies(spark, folder):
     return AU.double_rented_copies(read_table(spark, folder, "rental", ["rental_id", "inventory_id", "rental_date", "return_date"]))
 
 
+def film_stockouts(spark, folder, as_of: str = "2024-01-01 00:00:00+00:00"):
+    return SO.film_stockouts(_tables(spark, folder, ["inventory", "rental"]), as_of)
+
+
 def store_revenue_by_city(spark, folder):
     return AU.store_revenue_by_city(_tables(spark, folder, ["payment", "rental", "inventory", "store_customer", "address", "city"]))
 
@@ -245,6 +251,10 @@ def latest_page_responses(spark, folder):
     return S.latest_page_responses(api.page_verdicts(_pages(spark, folder)))
 
 
+def unusual_sales_days(spark, folder):
+    return LC.unusual_sales_days(sales_daily_totals(spark, folder), read_table(spark, folder, "sales_pages", ["ds"]))
+
+
 def page_health_by_day(spark, folder):
     return S.page_health_by_day(api.page_verdicts(_pages(spark, folder)))
 
