@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from saleslake.llm.tokens import Encoder, read_vocabulary
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
-#: Documents packed together; the padding lies in the last few sequences of each group.
-GROUP_DOCS = 8192
+#: Most documents and bytes of text packed together, on average. No text has more tokens than bytes, so this bounds
+#: a group's memory; the padding lies in the last few sequences of each group.
+GROUP_DOCS, GROUP_BYTES = 8192, 16 << 20
 
 
 def first_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -55,20 +56,21 @@ def pack(docs: DataFrame, vocabulary_path: str, capacity: int = 1024, end_id: in
     vocabulary = read_vocabulary(vocabulary_path)
     schema = PIECES + (", ids binary" if with_ids else "")
     names = [x.split()[0] for x in schema.split(", ")]
+    dealt_names = [*names, "row"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(vocabulary)
         for batch in batches:
             rows: list[tuple] = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            for doc_id, text, row in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
                 ids = np.append(encoder.ids(text.as_py() or ""), end_id).astype("<u4")
                 for at in range(0, len(ids), capacity):
                     piece = ids[at : at + capacity]
                     raw = piece.tobytes()
-                    rows.append((doc_id, at, len(piece), zlib.crc32(raw), len(ids), *([raw] if with_ids else [])))
+                    rows.append((doc_id, at, len(piece), zlib.crc32(raw), len(ids), *([raw] if with_ids else []), row))
             if rows:
                 columns = zip(*rows)
-                yield pa.record_batch([pa.array(c, pa.binary() if n == "ids" else pa.int64()) for n, c in zip(names, columns)], names)
+                yield pa.record_batch([pa.array(c, pa.binary() if n == "ids" else pa.int64()) for n, c in zip(dealt_names, columns)], dealt_names)
 
     def place(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["doc_id", "start", "ids_crc32"], ignore_index=True)
@@ -76,7 +78,9 @@ def pack(docs: DataFrame, vocabulary_path: str, capacity: int = 1024, end_id: in
         group["sequence_id"] = group["bucket"] * 2**32 + bins
         return group[[*names[:5], "sequence_id", "offset", *names[5:]]]
 
-    groups = max(1, round(docs.count() / GROUP_DOCS))
-    pieces = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, schema)
-    dealt = pieces.withColumn("bucket", F.pmod(F.xxhash64("doc_id", "start", "ids_crc32"), F.lit(groups)))
+    n_docs, n_bytes = docs.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    groups = max(1, round(n_docs / GROUP_DOCS), -(-n_bytes // GROUP_BYTES))
+    # Dealt by row, so that repeated rows don't meet in one group.
+    rows = docs.select(F.col("doc_id").cast("long"), "text", F.monotonically_increasing_id().alias("row"))
+    dealt = rows.mapInArrow(cut, schema + ", row long").withColumn("bucket", F.pmod(F.xxhash64("row", "start"), F.lit(groups))).drop("row")
     return dealt.groupBy("bucket").applyInPandas(place, PIECES + ", sequence_id long, offset long" + (", ids binary" if with_ids else ""))

@@ -12,6 +12,9 @@ Everything is a Spark SQL expression.
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +24,10 @@ PARAGRAPH = r"(?s)[^.!?\n]{1,64}[.!?\n]*|[.!?\n]+"
 WIDTH, RETRIES = 8, (4, 16, 64)
 #: Documents in a range of ids, and the most ranges; in very large tables the ranges grow instead.
 RANGE_DOCS, MOST_RANGES = 2000, 50_000
+#: Ids sampled for each range to find its borders.
+SAMPLED_IDS = 20
 CHECK = 0xFFFFF
+NOTHING = "cast(array() as array<bigint>)"
 
 
 def digests(text: str) -> str:
@@ -41,29 +47,29 @@ def sketch(of: str, width: int) -> str:
 
 
 def peeled(cells: str, width: int, most: str) -> str:
-    """SQL for the number of digests in subtracted cells, found in at most ``most`` rounds; null if some can't be taken out.
+    """SQL for the digests in subtracted cells, found in at most ``most`` rounds; null if some can't be taken out.
 
     Each round takes every digest that stands alone in a cell out of its other cells.
     """
     none = f"array_repeat(0L, {3 * width})"
     single = f"array_distinct(filter(s.cells, c -> c != 0 and (xxhash64(shiftrightunsigned(c, 20)) & {CHECK}L) = (c & {CHECK}L)))"
     without = f"zip_with(s.cells, {slots(width)}, (c, q) -> aggregate(found, c, (x, p) -> if((shiftrightunsigned(p, q.s) & {width - 1}L) = q.p, x ^ p, x)))"
-    taken = f"transform(array({single}), found -> if(size(found) = 0, s, named_struct('cells', {without}, 'n', s.n + size(found))))[0]"
-    return f"aggregate(sequence(1, {most}), named_struct('cells', {cells}, 'n', 0), (s, i) -> if(s.cells = {none}, s, {taken}), s -> if(s.cells = {none}, s.n, null))"
+    taken = f"transform(array({single}), found -> if(size(found) = 0, s, named_struct('cells', {without}, 'digests', concat(s.digests, found))))[0]"
+    return f"aggregate(sequence(1, {most}), named_struct('cells', {cells}, 'digests', {NOTHING}), (s, i) -> if(s.cells = {none}, s, {taken}), s -> if(s.cells = {none}, s.digests, null))"
 
 
 def difference(a: str, b: str, cells_a: str, cells_b: str) -> str:
-    """SQL for the number of digests that only one of two texts has, given their digests and fingerprints."""
+    """SQL for the digests that only one of two texts has, given their digests and fingerprints."""
     # Without some empty cells there are more digests than the fingerprints can give back.
     empty = "size(filter(y, c -> c = 0))"
-    direct = f"if({empty} = {3 * WIDTH}, 0, if({empty} < {WIDTH // 2}, null, {peeled('y', WIDTH, f'{3 * WIDTH}')}))"
+    direct = f"if({empty} = {3 * WIDTH}, {NOTHING}, if({empty} < {WIDTH // 2}, null, {peeled('y', WIDTH, f'{3 * WIDTH}')}))"
     direct = f"transform(array(zip_with({cells_a}, {cells_b}, (c, d) -> c ^ d)), y -> {direct})[0]"
     # Parts of three to six digests, dealt in two steps to keep the work near linear.
     bits = f"int(least(12, greatest(0, floor(log2((size({a}) + size({b}) + 1) / 3)))))"
-    retry = f"case when size(v.a) + size(v.b) = 0 then 0 else coalesce({', '.join(_retry(w) for w in RETRIES)}, size(array_except(v.a, v.b)) + size(array_except(v.b, v.a))) end"
-    fine = f"aggregate(sequence(0L, t.fine), 0, (n, f) -> n + transform(array({_part('u', 58, 't.fine', 'f')}), v -> {retry})[0])"
-    coarse = f"aggregate(sequence(0L, t.coarse), 0, (m, g) -> m + transform(array({_part('t', 52, 't.coarse', 'g')}), u -> {fine})[0])"
-    masks = f"transform(array({bits}), b -> named_struct('a', {a}, 'b', {b}, 'fine', shiftleft(1L, b div 2) - 1, 'coarse', shiftleft(1L, b - b div 2) - 1))"
+    retry = f"case when size(v.a) + size(v.b) = 0 then {NOTHING} else coalesce({', '.join(_retry(w) for w in RETRIES)}, concat(array_except(v.a, v.b), array_except(v.b, v.a))) end"
+    fine = f"flatten(transform(sequence(0L, t.fine), f -> transform(array({_part('u', 58, 't.fine', 'f')}), v -> {retry})[0]))"
+    coarse = f"flatten(transform(sequence(0L, t.coarse), g -> transform(array({_part('t', 52, 't.coarse', 'g')}), u -> {fine})[0]))"
+    masks = f"transform(array({bits}), n_bits -> named_struct('a', {a}, 'b', {b}, 'fine', shiftleft(1L, n_bits div 2) - 1, 'coarse', shiftleft(1L, n_bits - n_bits div 2) - 1))"
     larger = f"transform({masks}, t -> {coarse})[0]"
     return f"coalesce({direct}, {larger})"
 
@@ -78,14 +84,15 @@ def _retry(width: int) -> str:
     return f"if(size(v.a) + size(v.b) > {3 * width}, null, {peeled(subtracted, width, 'size(v.a) + size(v.b)')})"
 
 
-def with_likeness(pairs: DataFrame, a: str, b: str, name: str) -> DataFrame:
-    """Add the likeness of two sketched texts: 1 for the same paragraphs, 0 for none in common.
+def differing(a: str, b: str) -> Column:
+    """The digests of the paragraphs that only one of two sketched texts has; both are columns of struct<digests, cells>."""
+    return F.expr(difference(f"{a}.digests", f"{b}.digests", f"{a}.cells", f"{b}.cells"))
 
-    ``a`` and ``b`` are columns of struct<digests, cells>.
-    """
-    differing = difference(f"{a}.digests", f"{b}.digests", f"{a}.cells", f"{b}.cells")
-    total = f"(size({a}.digests) + size({b}.digests))"
-    return pairs.withColumn(name, F.expr(f"if({total} = 0, 1D, 1D - ({differing}) / {total})"))
+
+def likeness(a: str, b: str) -> Column:
+    """The likeness of two sketched texts: 1 for the same paragraphs, 0 for none in common."""
+    total = F.size(f"{a}.digests") + F.size(f"{b}.digests")
+    return F.when(total == 0, 1.0).otherwise(1.0 - F.size(differing(a, b)) / total)
 
 
 def sketched(text: str) -> Column:
@@ -98,15 +105,28 @@ def shown(of: str) -> Column:
     return F.expr(f"array_join(transform({of}.cells, c -> lower(lpad(hex(c), 16, '0'))), '')")
 
 
+def with_range(docs: DataFrame) -> DataFrame:
+    """Add ``range``: ascending ranges of doc_id with about the same number of documents each, and -1 for those without an id.
+
+    The borders come from a sample of some ids for each range, so gaps between the ids and outlying ones don't matter.
+    """
+    n = docs.count()
+    ranges = min(MOST_RANGES, max(1, n // RANGE_DOCS))
+    at = F.col("doc_id").cast("double")  # rounds very large ids, but keeps their order
+    sample = docs.select(at.alias("at")).sample(min(1.0, SAMPLED_IDS * ranges / max(1, n)), seed=1)
+    borders = sample.agg(F.percentile_approx("at", [i / ranges for i in range(1, ranges)] or [0.5], 4 * max(ranges, 2500))).first()[0]
+    splits = [-math.inf, *sorted(set(borders or [0.0])), math.inf]
+    dealt = Bucketizer(splits=splits, inputCol="at", outputCol="range").transform(docs.withColumn("at", F.coalesce(at, F.lit(0.0))))
+    return dealt.withColumn("range", F.when(F.col("doc_id").isNull(), -1).otherwise(F.col("range")).cast("long")).drop("at")
+
+
 def with_successor(docs: DataFrame) -> DataFrame:
     """Add ``next``: text and sketch of the next document by doc_id, of the first document for the last.
 
     ``docs`` has doc_id, text and own (its sketch). They are dealt into ranges of ids, and the first
     document of each range is lent to the range before it, so no task sees more than a range.
     """
-    low, high, n = docs.select(F.min("doc_id"), F.max("doc_id"), F.count("*")).first()
-    width = max(1, -(-((high or 0) - (low or 0) + 1) // min(MOST_RANGES, max(1, n // RANGE_DOCS))))
-    ranged = docs.withColumn("range", F.expr(f"coalesce(cast(floor((cast(doc_id as decimal(20, 0)) - {low or 0}) / {width}) as long), -1L)"))
+    ranged = with_range(docs)
     heads = ranged.groupBy("range").agg(F.min(F.struct("doc_id", F.xxhash64("text").alias("h"))).alias("head"))
     order = heads.select("head", F.expr("coalesce(lag(range) over (order by range), max(range) over ())").alias("before"))
     # At most MOST_RANGES short rows and one more.
@@ -128,5 +148,7 @@ def compare_versions(docs: DataFrame) -> DataFrame:
     rows = with_successor(texts.withColumn("own", sketched("text"))).withColumn("n_chars", F.length("text").cast("long"))
     rows = rows.withColumn("edited", F.expr("concat(left(text, int(n_chars - n_chars div 2)), left(next.text, int(n_chars div 2)))"))
     rows = rows.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "own", sketched("edited").alias("other"), F.col("next.own").alias("following"))
-    rows = with_likeness(with_likeness(rows, "own", "other", "near_edited"), "own", "following", "near_next")
-    return rows.select("doc_id", "n_chars", "edited_sha256", shown("own").alias("fingerprint"), shown("other").alias("edited_fingerprint"), "near_edited", "near_next")
+    return rows.select(
+        "doc_id", "n_chars", "edited_sha256", shown("own").alias("fingerprint"), shown("other").alias("edited_fingerprint"),
+        likeness("own", "other").alias("near_edited"), likeness("own", "following").alias("near_next"),
+    )
