@@ -110,19 +110,8 @@ def candidate_keys(bits: np.ndarray, neighbours: np.ndarray, probe: bool) -> tup
     return np.nonzero(first)[0], table[first]
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
-    """Fingerprint and near-duplicate component of every document.
-
-    Returns doc_id, fingerprint (16 hex digits) and component_id, the smallest doc_id reachable over
-    links of at most ``MAX_DISTANCE`` differing bits. Equal fingerprints are reduced to one before the
-    search, so copies cost nothing there. Null and empty texts have fingerprint zero and are linked
-    like any other; rows with a null doc_id keep their place but never name a component while another
-    member has an id; repeated rows stay repeated; other columns are ignored; an empty table gives an
-    empty result.
-    """
-    scratch = Scratch(docs.sparkSession, "simhash")
-    prints = scratch.save(fingerprints(docs, shingle_words), "fingerprints")
-    classes = scratch.save(prints.groupBy("bits").agg(F.min("doc_id").alias("first")), "classes")
+def near_fingerprints(classes: DataFrame) -> DataFrame:
+    """Every pair (a, b) of different fingerprints in the column ``bits`` that differ in at most ``MAX_DISTANCE`` bits."""
     neighbours = golay_neighbours()
 
     def keys(probe: bool):
@@ -138,7 +127,24 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
     stored = classes.select("bits").mapInArrow(keys(False), "key long, bits long").withColumnRenamed("bits", "a")
     probes = classes.select("bits").mapInArrow(keys(True), "key long, bits long").withColumnRenamed("bits", "b")
     near = (F.col("a") != F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= MAX_DISTANCE)
-    links = stored.join(probes, "key").where(near).select("a", "b")
+    # A fingerprint has dozens of keys. Planned by size, they could pass for the small table they come from and be broadcast.
+    return stored.join(probes.hint("merge"), "key").where(near).select("a", "b")
+
+
+def near_duplicates(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
+    """Fingerprint and near-duplicate component of every document.
+
+    Returns doc_id, fingerprint (16 hex digits) and component_id, the smallest doc_id reachable over
+    links of at most ``MAX_DISTANCE`` differing bits. Equal fingerprints are reduced to one before the
+    search, so copies cost nothing there. Null and empty texts have fingerprint zero and are linked
+    like any other; rows with a null doc_id keep their place but never name a component while another
+    member has an id; repeated rows stay repeated; other columns are ignored; an empty table gives an
+    empty result.
+    """
+    scratch = Scratch(docs.sparkSession, "simhash")
+    prints = scratch.save(fingerprints(docs, shingle_words), "fingerprints")
+    classes = scratch.save(prints.groupBy("bits").agg(F.min("doc_id").alias("first")), "classes")
+    links = near_fingerprints(classes)
     roots = connected_components(links, scratch)
     grouped = classes.join(roots, classes.bits == roots.node, "left").select("bits", "first", F.coalesce("root", "bits").alias("root"))
     least = grouped.groupBy("root").agg(F.min("first").alias("component_id"))

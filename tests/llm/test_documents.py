@@ -9,6 +9,7 @@ import zlib
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from saleslake.llm import licenses, packing, passages, privacy, simhash, sketches, toxicity
 from saleslake.llm.token_counts import count_tokens
@@ -72,6 +73,14 @@ def test_fingerprints_within_four_bits_always_share_a_key():
     assert {row for row in zip(*(x.tolist() for x in probing)) if row in stored} and {r for r, _ in stored & set(zip(*(x.tolist() for x in probing)))} == set(range(3000))
 
 
+def test_keys_of_fingerprints_are_not_broadcast(spark, scratch):
+    spark.range(100).select((F.col("id") * 3).alias("bits")).write.parquet(f"{scratch}/classes")
+    links = simhash.near_fingerprints(spark.read.parquet(f"{scratch}/classes"))
+    assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
+    near = {(a * 3, b * 3) for a in range(100) for b in range(100) if a != b and (a * 3 ^ b * 3).bit_count() <= 4}
+    assert {tuple(r) for r in links.collect()} == near
+
+
 def test_near_duplicate_components(docs):
     found = by_id(simhash.near_duplicates(docs))
     prints = {i: simhash.fingerprint(t) for i, t in TEXTS.items()}
