@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from saleslake.llm.blocks import against_all
-from saleslake.llm.storage import Scratch
+from saleslake.llm.storage import Scratch, rows_at_a_time
 
 #: ASCII letters in lower case and digits; characters beyond ASCII belong to terms as well, the rest parts them.
 TERM_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b > 127 else 32 for b in range(256))
@@ -169,6 +169,14 @@ def search(index: DataFrame, items: DataFrame, n: int = 10) -> DataFrame:
     rows, nor have those without an id. Items that share an id are one item. Other columns are ignored.
     """
     scratch = Scratch(index.sparkSession, "lexical")
+    with rows_at_a_time(index.sparkSession, 1):
+        found = scratch.save(_found(index, items, n, scratch), "found")
+    rank = F.row_number().over(Window.partitionBy("item_id").orderBy(F.desc("score"), "doc_id"))
+    return found.withColumn("rank", rank).where(F.col("rank") <= n).select("item_id", "rank", "doc_id", "score")
+
+
+def _found(index: DataFrame, items: DataFrame, n: int, scratch: Scratch) -> DataFrame:
+    """The ``n`` best documents of every segment for each item: item_id, doc_id, score."""
     weighted = scratch.save(weighted_queries(index, items), "weighted")
     blocks = weighted.select("item_id").distinct().count() // QUERY_BLOCK + 1
     queries = weighted.groupBy("item_id", "n_docs", "n_terms").agg(F.sort_array(F.collect_list(F.struct("weight", "term"))).alias("terms"))
@@ -211,6 +219,4 @@ def search(index: DataFrame, items: DataFrame, n: int = 10) -> DataFrame:
     asked = scratch.save(queries.mapInArrow(number, QUERIES), "queries")
     keyed = index.withColumn("key", F.xxhash64("doc_ids"))
     scored = scratch.save(against_all(keyed, "key", asked).drop("key").mapInArrow(with_scores, SCORED), "scored")
-    found = scored.mapInArrow(answer, "item_id long, doc_id long, score long")
-    rank = F.row_number().over(Window.partitionBy("item_id").orderBy(F.desc("score"), "doc_id"))
-    return found.withColumn("rank", rank).where(F.col("rank") <= n).select("item_id", "rank", "doc_id", "score")
+    return scored.mapInArrow(answer, "item_id long, doc_id long, score long")
