@@ -155,13 +155,15 @@ def pagerank(film_actor: DataFrame, damping: float = 0.85, tol: float = 1e-5) ->
     dangling_mass = scores.agg(F.sum(F.when(F.col("w") == 0, F.col("score")).otherwise(0.0))).first()[0] or 0.0
     while True:
         base = (1.0 - damping) / n + damping * dangling_mass / n
-        x = scores.select("actor_id", F.when(F.col("w") > 0, F.col("score") / F.col("w")).otherwise(0.0).alias("x"))
-        per_film = edges.join(x, "actor_id").groupBy("film_id").agg(F.sum("x").alias("s"))
-        per_actor = edges.select("actor_id", "film_id").join(per_film, "film_id").groupBy("actor_id").agg(
+        share = F.when(F.col("w") > 0, F.col("score") / F.col("w")).otherwise(0.0)
+        x = scores.select("actor_id", share.alias("x"))
+        # Broadcast joins would send a copy of the scores through the driver in every round.
+        per_film = edges.join(x.hint("merge"), "actor_id").groupBy("film_id").agg(F.sum("x").alias("s"))
+        per_actor = edges.select("actor_id", "film_id").join(per_film.hint("merge"), "film_id").groupBy("actor_id").agg(
             F.sum("s").alias("s")
         )
         nxt = _checkpoint(
-            scores.join(x, "actor_id").join(per_actor, "actor_id", "left").select(
+            scores.withColumn("x", share).join(per_actor.hint("merge"), "actor_id", "left").select(
                 "actor_id", "w", "films",
                 (F.lit(base) + F.lit(damping) * (F.coalesce("s", F.lit(0.0)) - F.col("films") * F.col("x"))).alias("score"),
                 F.col("score").alias("old"),
