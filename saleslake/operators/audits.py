@@ -40,16 +40,19 @@ def double_rented_copies(rental: DataFrame) -> DataFrame:
     next_start = F.min(F.when(F.col("starts") > 0, F.col("at")))
     days = moments.groupBy("inventory_id", "day").agg(F.sum(F.col("starts") - F.col("ends")).alias("change"), next_start.alias("first_start"))
     by_day = Window.partitionBy("inventory_id").orderBy("day")
+    # What comes next is looked up backwards: a frame that ends with the partition is summed up anew for every row.
+    later_days = Window.partitionBy("inventory_id").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
     carried = days.select(
         "inventory_id", "day",
         F.coalesce(F.sum("change").over(by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"),
-        F.min("first_start").over(by_day.rowsBetween(1, Window.unboundedFollowing)).alias("later_start"),
+        F.min("first_start").over(later_days).alias("later_start"),
     )
     within = Window.partitionBy("inventory_id", "day").orderBy("at")
+    later_moments = Window.partitionBy("inventory_id", "day").orderBy(F.desc("at")).rowsBetween(Window.unboundedPreceding, -1)
     out = moments.join(carried, ["inventory_id", "day"]).select(
         "inventory_id", "at", "starts", "until",
         (F.col("before") + F.sum(F.col("starts") - F.col("ends")).over(within)).alias("held"),
-        F.coalesce(next_start.over(within.rowsBetween(1, Window.unboundedFollowing)), "later_start").alias("next_start"),
+        F.coalesce(next_start.over(later_moments), "later_start").alias("next_start"),
     ).where(F.col("starts") > 0)
     # A rental alone at its start clashes if the next one starts before its return.
     alone = F.col("held") == 1

@@ -21,3 +21,8 @@ def test_pagerank_rounds_broadcast_nothing(spark, monkeypatch):
     bridge = spark.createDataFrame([(1, 1), (2, 1), (2, 2), (3, 2), (4, 3)], "actor_id bigint, film_id bigint")
     assert graph.pagerank(bridge, tol=0.1).count() == 4
     assert plans[3:] and not any("Broadcast" in p for p in plans[3:])
+
+
+def test_no_window_is_summed_up_anew_for_every_row(spark):
+    rentals = spark.createDataFrame([], "rental_id bigint, inventory_id bigint, rental_date timestamp, return_date timestamp")
+    assert "unboundedfollowing" not in plan(audits.double_rented_copies(rentals), "analyzed").lower()
