@@ -23,6 +23,24 @@ def test_pagerank_rounds_broadcast_nothing(spark, monkeypatch):
     assert plans[3:] and not any("Broadcast" in p for p in plans[3:])
 
 
+def test_examples_of_late_returns_are_dealt_anew(spark, monkeypatch):
+    class Fitted(Exception):
+        pass
+
+    def fit(train):
+        raise Fitted(plan(train, "optimizedPlan"))
+
+    monkeypatch.setattr(models, "fit_late_return_model", fit)
+    day = dt.datetime(2023, 5, 1)
+    tables = {
+        "rental": spark.createDataFrame([(1, 1, 1, day, day, day)], "rental_id bigint, customer_id bigint, inventory_id bigint, rental_date timestamp, return_date timestamp, last_update timestamp"),
+        "inventory": spark.createDataFrame([(1, 1, 1)], "inventory_id bigint, film_id bigint, store_id int"),
+        "film": spark.createDataFrame([(1, 3, 90, 1.0, 9.0)], "film_id bigint, rental_duration int, length int, rental_rate double, replacement_cost double"),
+    }
+    with pytest.raises(Fitted, match="^RebalancePartitions"):
+        models.late_return_risk(tables, "2024-01-01 00:00:00")
+
+
 def test_no_window_is_summed_up_anew_for_every_row(spark):
     rentals = spark.createDataFrame([], "rental_id bigint, inventory_id bigint, rental_date timestamp, return_date timestamp")
     assert "unboundedfollowing" not in plan(audits.double_rented_copies(rentals), "analyzed").lower()
