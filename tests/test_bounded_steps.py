@@ -44,3 +44,10 @@ def test_examples_of_late_returns_are_dealt_anew(spark, monkeypatch):
 def test_no_window_is_summed_up_anew_for_every_row(spark):
     rentals = spark.createDataFrame([], "rental_id bigint, inventory_id bigint, rental_date timestamp, return_date timestamp")
     assert "unboundedfollowing" not in plan(audits.double_rented_copies(rentals), "analyzed").lower()
+
+
+def test_verdicts_of_each_round_are_kept(spark, scratch):
+    days = spark.createDataFrame([(dt.date(2023, 5, 1),)], "ds date")
+    connect = lambda token: lambda ds, page: (200, "[]") if page <= 5 else (404, None)
+    assert fetch_until_last_page(spark, days, connect, "made-up token", scratch, wait=0).count() == 5
+    assert spark.read.parquet(f"{scratch}/verdicts").count() == 12
