@@ -31,12 +31,12 @@ def page_contributions(responses: DataFrame) -> DataFrame:
     value = F.col("__value")
     good = (F.col("status") == 200) & is_json_array(value)
     verdicts = F.transform(array_elements(value), lambda v: conform_record(v))
-    valid = F.filter(verdicts, lambda c: c["valid"])
-    return parsed.select(
-        "ds", "page", "fetched_at",
-        F.when(good, F.size(valid)).otherwise(0).cast("bigint").alias("sales"),
-        F.when(good, F.aggregate(valid, F.lit(0).cast("bigint"), lambda acc, c: acc + c["price"])).otherwise(0)
-        .cast("bigint").alias("total"),
+    prices = F.transform(F.filter(verdicts, lambda c: c["valid"]), lambda c: c["price"])
+    # The prices are a column of their own, so that both figures come from one look at the records.
+    priced = parsed.select("ds", "page", "fetched_at", F.when(good, prices).otherwise(F.array().cast("array<bigint>")).alias("prices"))
+    return priced.select(
+        "ds", "page", "fetched_at", F.size("prices").cast("bigint").alias("sales"),
+        F.aggregate("prices", F.lit(0).cast("bigint"), lambda acc, p: acc + p).alias("total"),
     )
 
 

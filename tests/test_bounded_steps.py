@@ -46,6 +46,11 @@ def test_no_window_is_summed_up_anew_for_every_row(spark):
     assert "unboundedfollowing" not in plan(audits.double_rented_copies(rentals), "analyzed").lower()
 
 
+def test_records_of_a_page_are_judged_once(spark):
+    pages = spark.createDataFrame([], api.RESPONSE_SCHEMA)
+    assert plan(page_contributions(pages), "optimizedPlan").count(".valid") == 1
+
+
 def test_verdicts_of_each_round_are_kept(spark, scratch):
     days = spark.createDataFrame([(dt.date(2023, 5, 1),)], "ds date")
     connect = lambda token: lambda ds, page: (200, "[]") if page <= 5 else (404, None)
