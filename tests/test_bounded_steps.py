@@ -51,6 +51,21 @@ def test_records_of_a_page_are_judged_once(spark):
     assert plan(page_contributions(pages), "optimizedPlan").count(".valid") == 1
 
 
+def test_answers_are_passed_on_in_small_batches(spark):
+    class Requests:
+        def withColumn(self, *_):
+            return self
+
+        def mapInArrow(self, run, schema):
+            return run
+
+    run = api.fetch_pages(Requests(), lambda ds, page: (200, "[]"))
+    sent = pa.record_batch([pa.array([dt.date(2023, 5, 1)] * 40), pa.array(range(40), pa.int32())], ["ds", "page"])
+    got = list(run([sent]))
+    assert [p for b in got for p in b.column("page").to_pylist()] == list(range(40))
+    assert max(map(len, got)) <= api.ANSWERS_AT_A_TIME
+
+
 def test_verdicts_of_each_round_are_kept(spark, scratch):
     days = spark.createDataFrame([(dt.date(2023, 5, 1),)], "ds date")
     connect = lambda token: lambda ds, page: (200, "[]") if page <= 5 else (404, None)
