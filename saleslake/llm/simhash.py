@@ -146,10 +146,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
     classes = scratch.save(prints.groupBy("bits").agg(F.min("doc_id").alias("first")), "classes")
     links = near_fingerprints(classes)
     roots = connected_components(links, scratch)
-    grouped = classes.join(roots, classes.bits == roots.node, "left").select("bits", "first", F.coalesce("root", "bits").alias("root"))
+    # As in the search for components, no table that grows with the documents is broadcast.
+    grouped = classes.join(roots.hint("merge"), classes.bits == roots.node, "left").select("bits", "first", F.coalesce("root", "bits").alias("root"))
     least = grouped.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = scratch.save(grouped.join(least, "root").select("bits", "component_id"), "components")
-    return prints.join(named, "bits").select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+    named = scratch.save(grouped.join(least.hint("merge"), "root").select("bits", "component_id"), "components")
+    return prints.join(named.hint("merge"), "bits").select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:

@@ -12,6 +12,8 @@ import xxhash
 from pyspark.sql import functions as F
 
 from saleslake.llm import licenses, packing, passages, privacy, simhash, sketches, toxicity
+from saleslake.llm.components import connected_components
+from saleslake.llm.storage import Scratch
 from saleslake.llm.token_counts import count_tokens
 from saleslake.llm.word_table import encode_and_decode
 
@@ -81,6 +83,21 @@ def test_keys_of_fingerprints_are_not_broadcast(spark, scratch):
     assert {tuple(r) for r in links.collect()} == near
 
 
+def test_links_are_not_broadcast(spark, docs):
+    plans = []
+
+    class Watched(Scratch):
+        def save(self, df, name):
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+            return super().save(df, name)
+
+    links = spark.createDataFrame([(1, 2), (2, 3), (3, 4), (7, 9)], "a long, b long")
+    roots = connected_components(links, Watched(spark, "watched"))
+    assert {tuple(r) for r in roots.collect()} == {(1, 1), (2, 1), (3, 1), (4, 1), (7, 7), (9, 7)}
+    plans.append(simhash.near_duplicates(docs)._jdf.queryExecution().executedPlan().toString())
+    assert any("SortMergeJoin" in p for p in plans) and not any("Broadcast" in p for p in plans)
+
+
 def test_near_duplicate_components(docs):
     found = by_id(simhash.near_duplicates(docs))
     prints = {i: simhash.fingerprint(t) for i, t in TEXTS.items()}
