@@ -7,7 +7,9 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from saleslake.functions.conform import with_conformance
 from saleslake.schemas import RENTAL_SCHEMAS, SALES_PAGES_SCHEMA
+from saleslake.sources import rawzone
 from saleslake.streaming import payments, rentals, sales_totals, staging
 
 UTC = dt.timezone.utc
@@ -116,3 +118,19 @@ def test_incremental_staging_takes_each_file_once(spark, scratch):
     assert sorted((r.ds.isoformat(), r.n) for r in avro.collect()) == [("2023-01-01", 2), ("2023-01-02", 2)]
     bad = spark.read.parquet(judged).where(~F.col("valid")).select("reason").collect()
     assert [r.reason for r in bad] == ["missing:purchase_date"]
+
+
+def test_staging_judges_in_the_stream_and_takes_day_folders_only(spark, scratch, monkeypatch):
+    raw = os.path.join(scratch, "raw (1) +", "sales")
+    stg, judged, ck = (os.path.join(scratch, x) for x in ("stg", "judged", "ck"))
+    built = []
+    monkeypatch.setattr(rawzone, "with_conformance", lambda *a: built.append(1) or with_conformance(*a))
+    for i, name in enumerate(("2023-01-01/a.json", "ds=2023-01-02/b.json", "2023-01-03/more/c.json", "top.json", "2023-01-03/k=1/d.json")):
+        path = os.path.join(raw, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8") as f:
+            json.dump([sale(name, i)], f)
+    _run(lambda: staging.start_incremental_staging(spark, raw, stg, judged, ck, max_files_per_trigger=1))
+    rows = spark.read.parquet(judged)
+    assert sorted(r.price for r in rows.collect()) == [0, 1, 2, 4]
+    assert rows.select("batch_id").distinct().count() == 4 and len(built) == 1
