@@ -75,7 +75,9 @@ def conform_record(v: Column) -> Column:
     fields = {}
     for name in SALES_FIELDS:
         fv = F.try_variant_get(v, "$." + name, "variant")
-        fields[name] = (fv, variant_type(fv))
+        # An expression is computed at every mention, so the kind mentions the field only once. Objects and
+        # arrays keep their contents in it; no field may be either.
+        fields[name] = (fv, F.substring_index(F.schema_of_variant(fv), "(", 1))
     return _verdict(variant_type(v), fields)
 
 

@@ -51,6 +51,12 @@ def test_records_of_a_page_are_judged_once(spark):
     assert plan(page_contributions(pages), "optimizedPlan").count(".valid") == 1
 
 
+def test_totals_judge_a_record_only_for_what_they_need(spark):
+    pages = spark.createDataFrame([], api.RESPONSE_SCHEMA)
+    # Once for the verdict, once for the price.
+    assert plan(page_contributions(pages), "optimizedPlan").count("missing:client") == 2
+
+
 def test_answers_are_passed_on_in_small_batches(spark):
     class Requests:
         def withColumn(self, *_):

@@ -5,7 +5,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from saleslake.functions.conform import with_conformance
+from saleslake.functions.conform import conform_record, with_conformance
 from saleslake.functions.jsonparse import parse_single_json, with_json_value, with_layout
 
 
@@ -87,6 +87,16 @@ def test_conformance_reasons(spark):
             assert row["client"] is None
 
 
+def test_one_expression_judges_as_the_columns_do(spark):
+    values = ["1", "1.0", "1.5", "1e3", "99999999999999999999", "true", "null", '"1"', '{"a": 1.5}', "[1.5]", "[]"]
+    records = [json.dumps({"client": "c", "purchase_date": "d", "product": "p"})[:-1] + f', "price": {v}}}' for v in values]
+    records += [f'{{"client": {v}, "purchase_date": "d", "product": "p", "price": 1}}' for v in values]
+    records += ["{}", "null", "[]", "1", None]
+    df = with_conformance(spark.createDataFrame([(r,) for r in records], "t STRING").select(F.try_parse_json("t").alias("v")), "v")
+    for r in df.select("c", conform_record(F.col("v")).alias("e")).collect():
+        assert r["c"] == r["e"]
+
+
 def test_repeated_keys_keep_their_last_value(spark):
     # Made-up records for the test.
     texts = ['[{"a":1,"b":"x","a":"2"},{"a":[1]},"t"]', ' {"a":1,"a":null} ', '[{"a":1,"a":2}] x', '[{"a":1,"a":2}', "{'a':1,'a':2}", '{"a":1,"a":NaN}']
