@@ -4,6 +4,7 @@ import datetime as dt
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from saleslake.operators import audits, graph, models
 from saleslake.plans.fetch import fetch_until_last_page
@@ -77,3 +78,23 @@ def test_verdicts_of_each_round_are_kept(spark, scratch):
     connect = lambda token: lambda ds, page: (200, "[]") if page <= 5 else (404, None)
     assert fetch_until_last_page(spark, days, connect, "made-up token", scratch, wait=0).count() == 5
     assert spark.read.parquet(f"{scratch}/verdicts").count() == 12
+
+
+def test_days_to_fetch_are_read_once(spark, scratch):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(ds):
+        read.add(1)
+        return ds
+
+    short, long = dt.date(2023, 5, 1), dt.date(2023, 5, 2)
+    days = spark.createDataFrame([(short,), (long,), (long,)], "ds date").select(F.udf(counted, "date")("ds").alias("ds"))
+
+    def connect(token):
+        # Made-up answers: the first page of the short day never succeeds, so it is retried after the day has ended.
+        return lambda ds, page: (404, None) if page > (2 if ds == short else 14) else (500, None) if (ds, page) == (short, 1) else (200, "[]")
+
+    got = fetch_until_last_page(spark, days, connect, "made-up token", scratch, wait=0)
+    sent = sorted((r["ds"], r["page"], r["request"]) for r in got.collect())
+    assert sent == [(short, 1, n) for n in (1, 2, 3, 4)] + [(short, 2, 1)] + [(long, n, 1) for n in range(1, 15)]
+    assert read.value == 3
